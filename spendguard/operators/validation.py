@@ -312,29 +312,23 @@ def _blank(c: str) -> str:
 _REQ_PARSED = f"""
 SELECT r.*, {_ID.format(c='r.budget_id')} AS _id, {_AMOUNT.format(c='r.amount')} AS _amount,
        {_DATE.format(c='r.start_date')} AS _start, {_DATE.format(c='r.end_date')} AS _end
-FROM budget_requests r WHERE r.request_type = '{{kind}}'
+FROM ({{source}}) r
 """
 
-BUDGET_ID_EXISTS_SQL = f"""
-WITH p AS ({_REQ_PARSED.replace('{kind}', 'create')})
-SELECT request_id, _id AS budget_id, _id IS NOT NULL AND _id IN (SELECT budget_id FROM budgets) AS taken FROM p
-"""
 
-USER_EXISTS_SQL = """
-SELECT request_id, user_id,
-       COALESCE(user_id <> '' AND user_id IN (SELECT user_id FROM budgets WHERE user_id IS NOT NULL), false)
-         AS user_found
-FROM budget_requests WHERE request_type = 'edit'
-"""
+def requests_of_type_sql(kind: str) -> str:
+    return f"SELECT * FROM budget_requests WHERE request_type = '{kind}'"
 
-BUDGET_OWNERSHIP_SQL = f"""
-WITH p AS ({_REQ_PARSED.replace('{kind}', 'edit')})
-SELECT p.request_id, p._id AS budget_id, p.user_id, COALESCE(b.user_id = p.user_id, false) AS owned
-FROM p LEFT JOIN budgets b ON b.budget_id = p._id
-"""
 
-VALIDATE_CREATES_SQL = f"""
-WITH p AS ({_REQ_PARSED.replace('{kind}', 'create')}),
+def parsed_requests_sql(source: str) -> str:
+    """SQL parsing the id, amount and dates of the request rows that ``source`` selects."""
+    return _REQ_PARSED.replace("{source}", source)
+
+
+def created_checks_cte(source: str) -> str:
+    """CTEs ending in ``v``: create requests with their final ``error_code``."""
+    return f"""
+p AS ({parsed_requests_sql(source)}),
 c AS (
   SELECT p.*, CASE
     WHEN {_blank('budget_id')} THEN 'ID_EMPTY'
@@ -352,25 +346,35 @@ c AS (
     WHEN _end <= _start THEN 'PERIOD_ORDER'
   END AS code0 FROM p
 ),
-w AS (SELECT _id, MIN(request_id) AS winner FROM c WHERE code0 IS NULL GROUP BY _id)
-SELECT c.request_id, c._id AS budget_id,
-  CASE WHEN w.winner IS NOT NULL AND c.request_id > w.winner
-            AND (c.code0 IS NULL OR c.code0 IN ('AMOUNT_NOT_NUMERIC','AMOUNT_NOT_POSITIVE','START_EMPTY',
-                 'START_INVALID','END_EMPTY','END_INVALID','PERIOD_ORDER'))
-       THEN 'ID_EXISTS' ELSE c.code0 END AS error_code
-FROM c LEFT JOIN w ON w._id = c._id
+w AS (SELECT _id, MIN(request_id) AS winner FROM c WHERE code0 IS NULL GROUP BY _id),
+v AS (
+  SELECT c.*,
+    CASE WHEN w.winner IS NOT NULL AND c.request_id > w.winner
+              AND (c.code0 IS NULL OR c.code0 IN ('AMOUNT_NOT_NUMERIC','AMOUNT_NOT_POSITIVE','START_EMPTY',
+                   'START_INVALID','END_EMPTY','END_INVALID','PERIOD_ORDER'))
+         THEN 'ID_EXISTS' ELSE c.code0 END AS error_code
+  FROM c LEFT JOIN w ON w._id = c._id
+)
 """
 
-VALIDATE_EDITS_SQL = f"""
-WITH p AS ({_REQ_PARSED.replace('{kind}', 'edit')}),
+
+def edit_checks_cte(source: str, ownership: bool = True) -> str:
+    """CTEs ending in ``v``: edit-like requests with their final ``error_code``."""
+    owner_rules = (
+        """
+    WHEN p.user_id NOT IN (SELECT user_id FROM budgets WHERE user_id IS NOT NULL) THEN 'USER_NOT_FOUND'
+    WHEN b.user_id IS DISTINCT FROM p.user_id THEN 'NOT_OWNER'"""
+        if ownership
+        else ""
+    )
+    return f"""
+p AS ({parsed_requests_sql(source)}),
 c AS (
   SELECT p.*, CASE
     WHEN {_blank('p.budget_id')} THEN 'ID_EMPTY'
     WHEN _id IS NULL THEN 'ID_NOT_INTEGER'
     WHEN b.budget_id IS NULL THEN 'ID_NOT_FOUND'
-    WHEN {_blank('p.user_id')} THEN 'USER_EMPTY'
-    WHEN p.user_id NOT IN (SELECT user_id FROM budgets WHERE user_id IS NOT NULL) THEN 'USER_NOT_FOUND'
-    WHEN b.user_id IS DISTINCT FROM p.user_id THEN 'NOT_OWNER'
+    WHEN {_blank('p.user_id')} THEN 'USER_EMPTY'{owner_rules}
     WHEN {_blank('p.category')} THEN 'CATEGORY_EMPTY'
     WHEN {_blank('p.amount')} THEN 'AMOUNT_EMPTY'
     WHEN _amount IS NULL THEN 'AMOUNT_NOT_NUMERIC'
@@ -383,12 +387,43 @@ c AS (
   END AS code0
   FROM p LEFT JOIN budgets b ON b.budget_id = p._id
 ),
-w AS (SELECT _id, MAX(request_id) AS winner FROM c WHERE code0 IS NULL GROUP BY _id)
-SELECT c.request_id, c._id AS budget_id,
-  CASE WHEN c.code0 IS NULL AND c.request_id < w.winner THEN 'SUPERSEDED' ELSE c.code0 END AS error_code
-FROM c LEFT JOIN w ON w._id = c._id
+w AS (SELECT _id, MAX(request_id) AS winner FROM c WHERE code0 IS NULL GROUP BY _id),
+v AS (
+  SELECT c.*, CASE WHEN c.code0 IS NULL AND c.request_id < w.winner THEN 'SUPERSEDED' ELSE c.code0 END
+    AS error_code
+  FROM c LEFT JOIN w ON w._id = c._id
+)
 """
 
+
+BUDGET_ID_EXISTS_SQL = f"""
+WITH p AS ({parsed_requests_sql(requests_of_type_sql('create'))})
+SELECT request_id, _id AS budget_id, _id IS NOT NULL AND _id IN (SELECT budget_id FROM budgets) AS taken FROM p
+"""
+
+USER_EXISTS_SQL = """
+SELECT request_id, user_id,
+       COALESCE(user_id <> '' AND user_id IN (SELECT user_id FROM budgets WHERE user_id IS NOT NULL), false)
+         AS user_found
+FROM budget_requests WHERE request_type = 'edit'
+"""
+
+BUDGET_OWNERSHIP_SQL = f"""
+WITH p AS ({parsed_requests_sql(requests_of_type_sql('edit'))})
+SELECT p.request_id, p._id AS budget_id, p.user_id, COALESCE(b.user_id = p.user_id, false) AS owned
+FROM p LEFT JOIN budgets b ON b.budget_id = p._id
+"""
+
+VALIDATE_CREATES_SQL = (
+    "WITH "
+    + created_checks_cte(requests_of_type_sql("create"))
+    + "SELECT request_id, _id AS budget_id, error_code FROM v"
+)
+
+VALIDATE_EDITS_SQL = (
+    "WITH " + edit_checks_cte(requests_of_type_sql("edit")) + "SELECT request_id, _id AS budget_id, error_code FROM v"
+)
+
 AUDIT_CONSTRAINTS_SQL = """
 SELECT 'budgets' AS table_name, CAST(budget_id AS VARCHAR) AS row_key, 'budget_id' AS column_name,
        'PRIMARY_KEY' AS rule, COUNT(*) AS violations
