@@ -25,7 +25,11 @@ def status_report(budgets: DataFrame, expenses: DataFrame, unique: bool = False)
     amounts become doubles (0.0 for null) and dates become 'yyyy-MM-dd HH:mm:ss' text, with
     the 1970 epoch for a missing date.
     """
-    s = budget_status(budgets, expenses, unique=unique)
+    return status_report_from(budget_status(budgets, expenses, unique=unique))
+
+
+def status_report_from(s: DataFrame) -> DataFrame:
+    """The null-free report from ``budget_status`` rows (computed once, possibly stored)."""
 
     def stamp(c):
         return F.coalesce(F.date_format(F.col(c).cast("timestamp_ntz"), REPORT_TIMESTAMP), F.lit(EPOCH_TEXT))
@@ -50,10 +54,8 @@ def audit_null_dates(budgets: DataFrame) -> DataFrame:
     )
 
 
-def _spend_per_budget(budgets: DataFrame, expenses: DataFrame, unique: bool) -> DataFrame:
-    return budget_lifetime_spend(budgets, expenses, unique=unique).withColumn(
-        "spent", F.coalesce(F.col("spent"), F.lit(0)).cast(TOTAL)
-    )
+def _zero_filled(lifetime: DataFrame) -> DataFrame:
+    return lifetime.withColumn("spent", F.coalesce(F.col("spent"), F.lit(0)).cast(TOTAL))
 
 
 def spend_share_by_category(budgets: DataFrame, expenses: DataFrame, unique: bool = False) -> DataFrame:
@@ -62,8 +64,13 @@ def spend_share_by_category(budgets: DataFrame, expenses: DataFrame, unique: boo
     The grand total is a scalar subquery, evaluated once and inlined as a value, so no row is
     paired with another and no single task sees every category.
     """
+    return spend_share_from(budget_lifetime_spend(budgets, expenses, unique=unique))
+
+
+def spend_share_from(lifetime: DataFrame) -> DataFrame:
+    """Pie chart data from per-budget lifetime spend rows."""
     per_category = (
-        _spend_per_budget(budgets, expenses, unique)
+        _zero_filled(lifetime)
         .groupBy("category")
         .agg(F.sum("spent").cast(TOTAL).alias("spent"))
     )
@@ -74,8 +81,13 @@ def spend_share_by_category(budgets: DataFrame, expenses: DataFrame, unique: boo
 
 def budget_vs_spent_by_category(budgets: DataFrame, expenses: DataFrame, unique: bool = False) -> DataFrame:
     """Per budget category: total limits and total spend (bar chart data)."""
+    return budget_vs_spent_from(budget_lifetime_spend(budgets, expenses, unique=unique))
+
+
+def budget_vs_spent_from(lifetime: DataFrame) -> DataFrame:
+    """Bar chart data from per-budget lifetime spend rows."""
     return (
-        _spend_per_budget(budgets, expenses, unique)
+        _zero_filled(lifetime)
         .groupBy("category")
         .agg(
             F.coalesce(F.sum("budget_amount"), F.lit(0)).cast(TOTAL).alias("budgeted"),
@@ -86,7 +98,12 @@ def budget_vs_spent_by_category(budgets: DataFrame, expenses: DataFrame, unique:
 
 def spending_trend(budgets: DataFrame, expenses: DataFrame, unique: bool = False) -> DataFrame:
     """One point per budget: start date, category and all-time spend (trend chart data)."""
-    return _spend_per_budget(budgets, expenses, unique).select("budget_id", "start_date", "category", "spent")
+    return spending_trend_from(budget_lifetime_spend(budgets, expenses, unique=unique))
+
+
+def spending_trend_from(lifetime: DataFrame) -> DataFrame:
+    """Trend chart data from per-budget lifetime spend rows."""
+    return _zero_filled(lifetime).select("budget_id", "start_date", "category", "spent")
 
 
 # Reference SQL for the report datasets.

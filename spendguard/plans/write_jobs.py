@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendguard.operators import alerts, cleaning, currency
+from spendguard.operators import alerts, cleaning, currency, reports
 from spendguard.schemas import BUDGETS
 from spendguard.sources import tables
 from spendguard.sources.csv import read_budget_csv, write_budget_csv
@@ -57,3 +57,24 @@ def csv_import_job(spark: SparkSession, data_dir: str, target: str | None = None
 def import_budget_files(spark: SparkSession, upload_dir: str, budgets: DataFrame) -> cleaning.ImportResult:
     """The import over uploaded CSV files rather than rows already read."""
     return cleaning.import_budgets(read_budget_csv(spark, upload_dir), budgets)
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> dict[str, str]:
+    """Writes the spending dashboard's datasets, each to its own directory under ``target``.
+
+    Per-budget lifetime spend, the only step that reads expenses, is computed once and stored;
+    the status report, the three chart tables and the list of report rows missing a date are
+    derived from the stored table. Everything is written by executors; nothing is collected to
+    the driver. Returns the directories.
+    """
+    budgets, expenses = tables.budgets(spark, data_dir), tables.expenses(spark, data_dir)
+    target = target or new_location(spark, "dashboard")
+    status = spark.read.parquet(write_snapshot(alerts.budget_status(budgets, expenses), f"{target}/budget_status"))
+    datasets = {
+        "status_report": reports.status_report_from(status),
+        "spend_share_by_category": reports.spend_share_from(status),
+        "budget_vs_spent_by_category": reports.budget_vs_spent_from(status),
+        "spending_trend": reports.spending_trend_from(status),
+        "missing_dates": reports.audit_null_dates(budgets),
+    }
+    return {name: write_snapshot(df, f"{target}/{name}") for name, df in datasets.items()}
