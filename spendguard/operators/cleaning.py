@@ -21,6 +21,7 @@ from spendguard.functions.parsing import (
     parse_day_first_date,
     parse_threshold,
 )
+from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import BUDGET_COLUMNS, MONEY, REQUIRED_COLUMNS
 
 # Defaults the import gives to optional columns that are missing or blank.
@@ -122,7 +123,9 @@ def classify_import_rows(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     for c in REQUIRED_COLUMNS:
         m = is_blank(c)
         missing = m if missing is None else missing | m
-    existing = budgets.select(F.col("budget_id").alias("_id"), F.lit(True).alias("_exists"))
+    existing = rows_with_keys(budgets.select(F.col("budget_id").alias("_id")), parsed, ["_id"]).withColumn(
+        "_exists", F.lit(True)
+    )
     checked = parsed.join(existing, "_id", "left").withColumn(
         "reason",
         F.when(missing, "MISSING_REQUIRED")

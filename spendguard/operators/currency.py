@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendguard.errors import InvalidDataError
+from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import BUDGET_COLUMNS
 
 DEFAULT_SOURCE = "inr"
@@ -103,7 +104,7 @@ def converted_budget_view(
     target: str = DEFAULT_TARGET,
 ) -> DataFrame:
     """Converted budgets whose ids appear in ``ids``, without the three optional columns."""
-    wanted = budgets.join(ids.select("budget_id"), "budget_id", "left_semi")
+    wanted = rows_with_keys(budgets, ids, ["budget_id"])
     return convert_currency(wanted, documents, source, target).drop("comments", "alert_threshold", "alert_preference")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendguard.functions.parsing import is_blank, parse_amount, parse_budget_id, parse_day_first_date
+from spendguard.operators.lookups import rows_with_keys
 
 # Fixed message text for each rule code, as the budget service has always shown it.
 MESSAGES = {
@@ -132,25 +133,26 @@ def first_failure(rules) -> Column:
     return expr
 
 
-def _budget_facts(budgets: DataFrame) -> DataFrame:
-    return budgets.select(
+def _budget_facts(budgets: DataFrame, parsed_requests: DataFrame) -> DataFrame:
+    """Existence and owner of the budgets the requests name (only those rows of the table)."""
+    facts = budgets.select(
         F.col("budget_id").alias("_id"), F.lit(True).alias("_exists"), F.col("user_id").alias("_owner")
     )
+    return rows_with_keys(facts, parsed_requests, ["_id"])
 
 
-def _known_users(budgets: DataFrame) -> DataFrame:
-    return (
-        budgets.select(F.col("user_id").alias("_user"))
-        .where(F.col("_user").isNotNull())
-        .distinct()
-        .withColumn("_user_found", F.lit(True))
-    )
+def _known_users(budgets: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests' users that own at least one budget."""
+    owners = budgets.select(F.col("user_id").alias("_user"))
+    named = requests.select(F.col("user_id").alias("_user"))
+    return rows_with_keys(owners, named, ["_user"]).distinct().withColumn("_user_found", F.lit(True))
 
 
 def _with_facts(requests: DataFrame, budgets: DataFrame, users: bool) -> DataFrame:
-    out = _parsed(requests).join(_budget_facts(budgets), "_id", "left")
+    parsed = _parsed(requests)
+    out = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     if users:
-        known = _known_users(budgets)
+        known = _known_users(budgets, requests)
         out = out.join(known, out["user_id"] == known["_user"], "left").drop("_user")
     return out
 
@@ -218,7 +220,8 @@ def validate_edits(edits: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def budget_id_exists(creates: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per create request: is its (parsed) id already a budget? Never null."""
-    facts = _parsed(creates).join(_budget_facts(budgets), "_id", "left")
+    parsed = _parsed(creates)
+    facts = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     return facts.select(
         "request_id", F.col("_id").alias("budget_id"), F.coalesce(F.col("_exists"), F.lit(False)).alias("taken")
     )
@@ -226,7 +229,7 @@ def budget_id_exists(creates: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def user_exists(edits: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per edit request: does its user own at least one budget? Blank users never do."""
-    known = _known_users(budgets)
+    known = _known_users(budgets, edits)
     joined = edits.join(known, edits["user_id"] == known["_user"], "left")
     found = F.coalesce(F.col("_user_found"), F.lit(False)) & ~is_blank("user_id")
     return joined.select("request_id", "user_id", found.alias("user_found"))
@@ -234,7 +237,8 @@ def user_exists(edits: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def budget_ownership(edits: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per edit request: does the named budget belong to the named user? Never null."""
-    facts = _parsed(edits).join(_budget_facts(budgets), "_id", "left")
+    parsed = _parsed(edits)
+    facts = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     owned = F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False))
     return facts.select("request_id", F.col("_id").alias("budget_id"), "user_id", owned.alias("owned"))
 

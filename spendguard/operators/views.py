@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendguard.errors import InvalidParameterError
 from spendguard.functions.formatting import amount_text, date_dmon, date_dmy, date_iso
 from spendguard.functions.parsing import parse_budget_id
+from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import BUDGETS, CORE_COLUMNS, MONEY, TOTAL
 
 
@@ -43,7 +44,7 @@ def requested_ids(requests: DataFrame, request_type: str = "edit") -> DataFrame:
 
 def budget_by_id(budgets: DataFrame, ids: DataFrame) -> DataFrame:
     """The budgets whose id appears in ``ids`` (once each): core columns and comments."""
-    return budgets.join(ids.select("budget_id"), "budget_id", "left_semi").select(*CORE_COLUMNS, "comments")
+    return rows_with_keys(budgets, ids, ["budget_id"]).select(*CORE_COLUMNS, "comments")
 
 
 def normalize_budgets(raw: DataFrame) -> DataFrame:
