@@ -30,11 +30,13 @@ def distinct_expenses(expenses: DataFrame, columns=None, unique: bool = False) -
 
     Copies are identical, so a ``distinct`` over the projection (which includes ``ids``) is
     exact. It plans as a hash aggregate on those columns, where de-duplicating on ``ids``
-    alone would need a sort-based ``first()`` per column.
+    alone would need a sort-based ``first()`` per column. Rows are hash-partitioned on ``ids``
+    first: almost every id is unique, so a map-side partial aggregate would only build a hash
+    table as large as its input; after the shuffle the de-duplication runs in every reducer.
     """
     cols = list(dict.fromkeys(["ids", *(columns or EXPENSE_COLUMNS)]))
     projected = expenses.select(*cols)
-    return projected if unique else projected.distinct()
+    return projected if unique else projected.repartition("ids").distinct()
 
 
 def daily_spend(expenses: DataFrame, by_recorded_day: bool = False, unique: bool = False) -> DataFrame:

@@ -78,3 +78,15 @@ def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = N
         "missing_dates": reports.audit_null_dates(budgets),
     }
     return {name: write_snapshot(df, f"{target}/{name}") for name, df in datasets.items()}
+
+
+# What the exported files hold when read back as text: plain integers, two-place amounts,
+# day-first dates, text as stored, and empty or null values as null.
+CSV_EXPORT_SQL = """
+SELECT CAST(budget_id AS VARCHAR) AS budget_id, NULLIF(user_id, '') AS user_id,
+       NULLIF(category, '') AS category, CAST(amount AS VARCHAR) AS amount,
+       strftime(start_date, '%d-%m-%Y') AS start_date, strftime(end_date, '%d-%m-%Y') AS end_date,
+       NULLIF(comments, '') AS comments, CAST(alert_threshold AS VARCHAR) AS alert_threshold,
+       NULLIF(alert_preference, '') AS alert_preference
+FROM budgets
+"""
