@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spendguard.functions.parsing import is_blank, parse_amount, parse_budget_id, parse_day_first_date
 from spendguard.operators.lookups import rows_with_keys
 
-# Fixed message text for each rule code, as the budget service has always shown it.
+# Fixed message text for each rule code, as the budget service shows it to users.
 MESSAGES = {
     "ID_EMPTY": "Budget ID cannot be empty.",
     "ID_NOT_INTEGER": "Budget ID must be an Integer!",
@@ -37,7 +37,7 @@ MESSAGES = {
     "PERIOD_ORDER": "End date must be after the start date.",
     "SUPERSEDED": "A later change to this budget in the same batch replaces this one.",
 }
-# On create, a bad amount of either kind has always shown the same message.
+# On create, a bad amount of either kind shows the same message.
 CREATE_MESSAGES = {
     **MESSAGES,
     "AMOUNT_NOT_NUMERIC": "Please enter a valid number for the amount.",
@@ -244,7 +244,7 @@ def budget_ownership(edits: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def audit_constraints(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Rows the original database would have refused: duplicate keys, nulls, over-long text.
+    """Rows the budget database's constraints refuse: duplicate keys, nulls, over-long text.
 
     One output row per (table, key, column, rule) broken, with the number of rows breaking it.
     Lengths count characters.
