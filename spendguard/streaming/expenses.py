@@ -6,7 +6,8 @@ Three continuous jobs:
   required value go to a quarantine table instead.
 * ``start_spend_stream`` keeps all-time spend per user and category, publishing the groups
   that changed after each micro-batch.
-* ``start_alert_stream`` keeps every budget's in-period spend and alert message current.
+* ``start_alert_stream`` keeps every budget's in-period spend and alert message current,
+  recomputing after each micro-batch only the budgets whose spend or values changed.
 
 Re-delivered records are dropped by a streaming de-duplication on ``ids``. No watermark is
 used: the service counts a record however late it arrives, so the de-duplication state keeps
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendguard.functions.parsing import day_start
 from spendguard.operators.alerts import ALERT_COLUMNS, alerts_with_budget
+from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import EXPENSE_REQUIRED, EXPENSES, TOTAL
 
 BATCH_COLUMN = "batch_id"
@@ -116,6 +118,62 @@ def current_spend(spark: SparkSession, output_path: str) -> DataFrame:
     return published.groupBy("user_id", "category_name").agg(F.max_by("spent", BATCH_COLUMN).alias("spent"))
 
 
+def _latest_daily(spark: SparkSession, daily_path: str, keys: DataFrame) -> DataFrame:
+    """Current daily spend of the given (user_id, category_name) keys: each day's newest total."""
+    log = rows_with_keys(spark.read.parquet(daily_path), keys, ["user_id", "category_name"])
+    return log.groupBy("user_id", "category_name", "spend_day").agg(
+        F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
+        F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
+    )
+
+
+_BUDGET_KEY = ["budget_id", "user_id", "category", "amount", "start_date", "end_date"]
+
+
+def _unchanged(budgets: DataFrame, previous: DataFrame) -> DataFrame:
+    """Budgets whose six core values equal those of their previously published alert row."""
+    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in _BUDGET_KEY])
+    cond = None
+    for c in _BUDGET_KEY:
+        eq = budgets[c].eqNullSafe(prev[f"_p_{c}"])
+        cond = eq if cond is None else cond & eq
+    return budgets.join(prev, cond, "left_semi")
+
+
+def refresh_alerts(
+    spark: SparkSession,
+    changed_daily: DataFrame,
+    budgets: DataFrame,
+    daily_path: str,
+    previous: DataFrame | None,
+) -> DataFrame:
+    """The full current alert table after one micro-batch, recomputing only what changed.
+
+    A budget is recomputed when spend of its user and category changed in this batch, or when
+    the budget itself is new or was edited since the last publication. All other budgets keep
+    their previous alert row; budgets that no longer exist drop out.
+    """
+    changed_keys = changed_daily.select("user_id", "category_name").distinct()
+    by_spend = rows_with_keys(
+        budgets, changed_keys.withColumnRenamed("category_name", "category"), ["user_id", "category"]
+    )
+    if previous is None:
+        affected = budgets
+    else:
+        edited = budgets.join(_unchanged(budgets, previous), "budget_id", "left_anti")
+        affected = by_spend.unionByName(edited).dropDuplicates(["budget_id"])
+    keys = affected.select("user_id", F.col("category").alias("category_name"))
+    recomputed = alerts_with_budget(affected, daily=_latest_daily(spark, daily_path, keys)).select(*ALERT_COLUMNS)
+    if previous is None:
+        return recomputed
+    kept = (
+        previous.select(*ALERT_COLUMNS)
+        .join(budgets.select("budget_id"), "budget_id", "left_semi")
+        .join(affected.select("budget_id"), "budget_id", "left_anti")
+    )
+    return kept.unionByName(recomputed)
+
+
 def start_alert_stream(
     stream: DataFrame,
     load_budgets: Callable[[], DataFrame],
@@ -126,9 +184,10 @@ def start_alert_stream(
     """Starts the alert job: after each micro-batch, every budget's spend and message, current.
 
     The stream keeps spend per user, category and day (the grain the interval join needs) in
-    its state. Each batch receives the complete daily table, re-reads the budgets as they stand
-    (so an edited budget is picked up by the next batch with data) and writes the alerts under
-    the batch id.
+    its state and emits only the days that changed (update mode). Each batch appends those
+    rows to a daily log under ``output_path/daily``, re-reads the budgets as they stand (so an
+    edited budget is picked up by the next batch with data), recomputes only the affected
+    budgets and writes the full current alert table under ``output_path/alerts``.
     """
     distinct = _distinct_stream(stream, ["user_id", "category_name", "amount", "expense_date"])
     day = F.to_date("expense_date")
@@ -136,17 +195,25 @@ def start_alert_stream(
         F.sum("amount").alias("day_spent"),
         F.sum(F.when(F.col("expense_date") == day_start(day), F.col("amount"))).alias("midnight_spent"),
     )
+    daily_path, alerts_path = f"{output_path}/daily", f"{output_path}/alerts"
+    spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        alerts = alerts_with_budget(load_budgets(), daily=batch).select(*ALERT_COLUMNS)
-        _write_batch(alerts, output_path, batch_id)
+        _write_batch(batch, daily_path, batch_id)
+        changed = spark.read.parquet(f"{daily_path}/{BATCH_COLUMN}={batch_id}")
+        before = latest_batch(spark, alerts_path, below=batch_id)
+        previous = None if before is None else spark.read.parquet(f"{alerts_path}/{BATCH_COLUMN}={before}")
+        _write_batch(refresh_alerts(spark, changed, load_budgets(), daily_path, previous), alerts_path, batch_id)
 
-    writer = daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()
 
 
-def latest_batch(spark: SparkSession, output_path: str) -> int | None:
-    """The newest ``batch_id=N`` directory under ``output_path`` (a listing; no data is read)."""
+def latest_batch(spark: SparkSession, output_path: str, below: int | None = None) -> int | None:
+    """The newest ``batch_id=N`` directory under ``output_path``, optionally below a batch id.
+
+    This lists directory names; no data is read.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(output_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -156,13 +223,16 @@ def latest_batch(spark: SparkSession, output_path: str) -> int | None:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            ids.append(int(name.split("=", 1)[1]))
+            batch = int(name.split("=", 1)[1])
+            if below is None or batch < below:
+                ids.append(batch)
     return max(ids) if ids else None
 
 
 def current_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The alert rows written by the newest micro-batch."""
-    newest = latest_batch(spark, output_path)
+    """The alert table written by the newest micro-batch."""
+    alerts_path = f"{output_path}/alerts"
+    newest = latest_batch(spark, alerts_path)
     if newest is None:
-        raise FileNotFoundError(f"no alert batches under {output_path}")
-    return spark.read.parquet(f"{output_path}/{BATCH_COLUMN}={newest}")
+        raise FileNotFoundError(f"no alert batches under {alerts_path}")
+    return spark.read.parquet(f"{alerts_path}/{BATCH_COLUMN}={newest}")
