@@ -104,6 +104,40 @@ def late_expense_impact(budgets: DataFrame, expenses: DataFrame, unique: bool =
     return labelled.where(F.col("message_on_time") != F.col("message_all"))
 
 
+def budget_burn_rate(budgets: DataFrame, expenses: DataFrame, as_of, unique: bool = False) -> DataFrame:
+    """Projects each started budget's end-of-period spend from its pace so far.
+
+    For budgets with both dates, start <= end and start <= ``as_of``: spend to date counts the
+    budget's matching expenses from its start to the earlier of ``as_of`` and its end (both
+    read as midnight, as for alerts); the projection scales it from the days elapsed to the
+    days of the whole period, and gets the alert message it would earn.
+    """
+    started = budgets.where(
+        F.col("start_date").isNotNull()
+        & F.col("end_date").isNotNull()
+        & (F.col("start_date") <= F.col("end_date"))
+        & (F.col("start_date") <= F.lit(as_of))
+    )
+    cut = started.withColumn("_period_end", F.col("end_date")).withColumn(
+        "end_date", F.least(F.col("end_date"), F.lit(as_of))
+    )
+    to_date = budget_period_spend(cut, expenses, unique=unique)
+    elapsed = F.datediff("end_date", "start_date") + 1
+    total = F.datediff("_period_end", "start_date") + 1
+    projected = (F.col("spent") * total / elapsed).cast(TOTAL)
+    return to_date.select(
+        "budget_id",
+        "user_id",
+        "category",
+        "amount",
+        elapsed.cast("int").alias("elapsed_days"),
+        total.cast("int").alias("total_days"),
+        F.col("spent").alias("spent_to_date"),
+        projected.alias("projected_spend"),
+        alert_message(projected, "amount").alias("projected_message"),
+    )
+
+
 def user_alert_summary(budgets: DataFrame, expenses: DataFrame, unique: bool = False) -> DataFrame:
     """Per user: budgets by alert message, total limits and total in-period spend."""
     alerts = alerts_with_budget(budgets, expenses, unique=unique)
@@ -222,3 +256,25 @@ r AS (
 """
 
 BUDGET_STATUS_SQL = "WITH " + _LIFETIME_CTE + "SELECT * FROM r"
+
+BUDGET_BURN_RATE_SQL = """
+WITH e AS (SELECT DISTINCT ids, user_id, category_name, amount, expense_date FROM expenses),
+b AS (SELECT *, least(end_date, DATE '2024-06-15') AS cut FROM budgets
+      WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date
+        AND start_date <= DATE '2024-06-15'),
+s AS (
+  SELECT b.budget_id, b.user_id, b.category, b.amount,
+         CAST(b.cut - b.start_date + 1 AS INTEGER) AS elapsed_days,
+         CAST(b.end_date - b.start_date + 1 AS INTEGER) AS total_days,
+         CAST(COALESCE(SUM(e.amount), 0) AS DECIMAL(38,2)) AS spent_to_date
+  FROM b LEFT JOIN e ON e.user_id = b.user_id AND e.category_name = b.category
+        AND e.expense_date >= CAST(b.start_date AS TIMESTAMP) AND e.expense_date <= CAST(b.cut AS TIMESTAMP)
+  GROUP BY ALL
+),
+p AS (SELECT *, CAST(spent_to_date * total_days / elapsed_days AS DECIMAL(38,2)) AS projected_spend FROM s)
+SELECT *, CASE WHEN amount IS NULL THEN 'Budget is under control.'
+               WHEN projected_spend >= amount THEN 'Budget exceeded!'
+               WHEN projected_spend >= amount * 0.9 THEN 'Budget limit approaching!'
+               ELSE 'Budget is under control.' END AS projected_message
+FROM p
+"""

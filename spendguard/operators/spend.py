@@ -218,19 +218,38 @@ def unbudgeted_spend(expenses: DataFrame, budgets: DataFrame, unique: bool = Fal
 
 
 def duplicate_expense_report(expenses: DataFrame) -> DataFrame:
-    """Expense ids held by two or more rows, with how many copies exist."""
+    """Expense ids held by two or more rows, with how many copies exist.
+
+    Copies are identical, so grouping by the id together with the reported columns is exact and
+    stays a hash aggregate; rows are hash-partitioned on ``ids`` first (see ``distinct_expenses``).
+    """
     return (
-        expenses.groupBy("ids")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("user_id").alias("user_id"),
-            F.first("amount").alias("amount"),
-            F.first("expense_date").alias("expense_date"),
-        )
+        expenses.select("ids", "user_id", "amount", "expense_date")
+        .repartition("ids")
+        .groupBy("ids", "user_id", "amount", "expense_date")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
+        .select("ids", "copies", "user_id", "amount", "expense_date")
     )
 
 
+def category_code_conflicts(expenses: DataFrame, unique: bool = False) -> DataFrame:
+    """Category codes used with more than one category name, one row per code and name.
+
+    Budgets match expenses by name, never by code, because of these.
+    """
+    e = distinct_expenses(expenses, ["category_id", "category_name", "amount"], unique=unique)
+    per_name = e.groupBy("category_id", "category_name").agg(
+        F.count("ids").alias("expenses"), F.sum("amount").cast(TOTAL).alias("spent")
+    )
+    shared = (
+        per_name.groupBy("category_id")
+        .agg(F.count(F.lit(1)).alias("names"))
+        .where(F.col("names") > 1)
+    )
+    return per_name.join(shared, "category_id").select("category_id", "category_name", "names", "expenses", "spent")
+
+
 # Reference SQL over tables registered under their own names, used to test the operators above.
 # Each states what the operator returns in plain SQL, with no attention to how it scales.
 
@@ -310,6 +329,17 @@ GROUP BY user_id, category_name
 """
 )
 
+CATEGORY_CODE_CONFLICTS_SQL = (
+    "WITH "
+    + DISTINCT_EXPENSES_CTE.replace("expense_date, recorded_at", "expense_date, recorded_at, category_id")
+    + """,
+p AS (SELECT category_id, category_name, COUNT(ids) AS expenses, CAST(SUM(amount) AS DECIMAL(38,2)) AS spent
+      FROM e GROUP BY category_id, category_name),
+n AS (SELECT category_id, COUNT(*) AS names FROM p GROUP BY category_id HAVING COUNT(*) > 1)
+SELECT p.category_id, p.category_name, n.names, p.expenses, p.spent FROM p JOIN n USING (category_id)
+"""
+)
+
 DUPLICATE_EXPENSE_REPORT_SQL = """
 SELECT ids, COUNT(*) AS copies, ANY_VALUE(user_id) AS user_id, ANY_VALUE(amount) AS amount,
        ANY_VALUE(expense_date) AS expense_date
@@ -320,6 +350,7 @@ __all__ = [
     "BUDGET_COLUMNS",
     "budget_lifetime_spend",
     "budget_period_spend",
+    "category_code_conflicts",
     "daily_spend",
     "distinct_expenses",
     "duplicate_expense_report",

@@ -37,6 +37,14 @@ def late_expense_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.late_expense_impact(*_both(spark, data_dir))
 
 
+def budget_burn_rate_job(spark: SparkSession, data_dir: str, as_of=settings.ENDING_SOON_AS_OF) -> DataFrame:
+    return alerts.budget_burn_rate(*_both(spark, data_dir), as_of)
+
+
+def category_code_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.category_code_conflicts(tables.expenses(spark, data_dir))
+
+
 def user_alert_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.user_alert_summary(*_both(spark, data_dir))
 
