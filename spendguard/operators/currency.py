@@ -15,31 +15,38 @@ from spendguard.schemas import BUDGET_COLUMNS
 
 DEFAULT_SOURCE = "inr"
 DEFAULT_TARGET = "usd"
-NUMBER_PATTERN = r"^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def _base_members(body: Column, base: Column) -> Column:
-    """The body's member named by the base currency, as a map from target code to raw JSON text."""
-    outer = F.from_json(body, "map<string,string>")
-    return F.from_json(F.element_at(outer, base), "map<string,string>")
+    """The body's member named by the base currency, as a map from target code to JSON value."""
+    inner = F.expr("try_variant_get(try_parse_json(body), concat('$.', base_currency))")
+    return F.from_json(F.to_json(inner), "map<string,variant>")
+
+
+def _is_json_number(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
 def rate_entries(documents: DataFrame) -> DataFrame:
-    """One row per document and target whose value is a JSON number: the rate as a double."""
+    """One row per document and target whose value is a JSON number: the rate as a double.
+
+    Values are read as variants, so a number written as text ("0.5") or null is not a rate.
+    """
     exploded = documents.select(
         "doc_id",
         "base_currency",
         "published_on",
         "fetched_at",
-        F.explode(_base_members(F.col("body"), F.col("base_currency"))).alias("target_currency", "_raw"),
+        F.explode(_base_members(F.col("body"), F.col("base_currency"))).alias("target_currency", "_value"),
     )
-    return exploded.where(F.col("_raw").rlike(NUMBER_PATTERN)).select(
+    return exploded.where(_is_json_number(F.col("_value"))).select(
         "doc_id",
         F.col("base_currency").alias("source_currency"),
         "target_currency",
         "published_on",
         "fetched_at",
-        F.col("_raw").cast("double").alias("rate"),
+        F.variant_get(F.col("_value"), "$", "double").alias("rate"),
     )
 
 

@@ -7,6 +7,7 @@ them into the Parquet scan. Year and month filters compare extracted parts and c
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -191,6 +192,31 @@ def budget_filter_views(
     )
 
 
+@dataclass
+class FilterViewReport:
+    """What the view menu shows for one user: the four filtered views and per-category totals."""
+
+    views: DataFrame
+    totals: DataFrame
+
+
+def filter_view_report(
+    budgets: DataFrame,
+    user_id: str,
+    as_of: dt.date,
+    year: int,
+    month: int,
+    minimum,
+    maximum,
+    category: str,
+) -> FilterViewReport:
+    """The four filtered views of one user's budgets and that user's total per category."""
+    return FilterViewReport(
+        budget_filter_views(budgets, user_id, as_of, year, month, minimum, maximum, category),
+        budget_total_by_category(budgets, user_id),
+    )
+
+
 def budget_overlaps(budgets: DataFrame) -> DataFrame:
     """Pairs of one user's budgets in one category whose periods share at least one day.
 

@@ -106,3 +106,14 @@ def test_overlaps_match_brute_force(spark):
     ]
     got = {tuple(r) for r in views.budget_overlaps(budgets_df(spark, rows)).collect()}
     assert got == _brute_force_overlaps(rows)
+
+
+def test_filter_view_report_gives_views_and_totals(spark):
+    b = budgets_df(spark, CALENDAR + [(4, "v", "Food", 10, D(2024, 6, 1), D(2024, 6, 30))])
+    report = views.filter_view_report(b, "u", D(2025, 12, 31), 2024, 6, 5, 20, "Food")
+    got = sorted((r.view, r.budget_id) for r in report.views.collect())
+    assert got == [("amount", 1), ("amount", 2), ("amount", 3), ("category", 1), ("category", 2), ("category", 3),
+                   ("month", 3), ("year", 1), ("year", 2)]
+    assert [(r.category, r.total_text) for r in report.totals.collect()] == [("Food", "30.00")]
+    with pytest.raises(InvalidParameterError):
+        views.filter_view_report(b, "u", D(2024, 12, 31), 2025, 6, 5, 20, "Food")
