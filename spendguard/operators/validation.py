@@ -275,8 +275,12 @@ def audit_constraints(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
         )
 
     def keys(df: DataFrame, table: str, key: str) -> DataFrame:
+        # Keys are nearly all unique, so rows are hash-partitioned on the key and counted after
+        # the shuffle instead of building a map-side partial count as large as the input.
         return (
-            df.groupBy(F.col(key).cast("string").alias("row_key"))
+            df.select(F.col(key).cast("string").alias("row_key"))
+            .repartition("row_key")
+            .groupBy("row_key")
             .agg(F.count(F.lit(1)).alias("violations"))
             .where(F.col("violations") >= 2)
             .select(
