@@ -118,15 +118,48 @@ def current_spend(spark: SparkSession, output_path: str) -> DataFrame:
     return published.groupBy("user_id", "category_name").agg(F.max_by("spent", BATCH_COLUMN).alias("spent"))
 
 
-def _latest_daily(spark: SparkSession, daily_path: str, keys: DataFrame) -> DataFrame:
-    """Current daily spend of the given (user_id, category_name) keys: each day's newest total."""
-    log = rows_with_keys(spark.read.parquet(daily_path), keys, ["user_id", "category_name"])
+COMPACTED = "compacted"
+
+
+def _daily_log(spark: SparkSession, daily_path: str) -> DataFrame:
+    """The daily log as rows with a ``batch_id``: the newest compaction plus the batches after it."""
+    base = latest_batch(spark, f"{daily_path}/{COMPACTED}")
+    batches = spark.read.parquet(f"{daily_path}/{BATCH_COLUMN}=*").withColumn(
+        BATCH_COLUMN, F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_COLUMN}=([0-9]+)", 1).cast("bigint")
+    )
+    if base is None:
+        return batches
+    compacted = spark.read.parquet(f"{daily_path}/{COMPACTED}/{BATCH_COLUMN}={base}").withColumn(
+        BATCH_COLUMN, F.lit(base).cast("bigint")
+    )
+    return compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > base))
+
+
+def _latest_daily(spark: SparkSession, daily_path: str, keys: DataFrame | None = None) -> DataFrame:
+    """Current daily spend (each day's newest total), for the given (user_id, category_name) keys."""
+    log = _daily_log(spark, daily_path)
+    if keys is not None:
+        log = rows_with_keys(log, keys, ["user_id", "category_name"])
     return log.groupBy("user_id", "category_name", "spend_day").agg(
         F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
         F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
     )
 
 
+def compact_daily_log(spark: SparkSession, output_path: str) -> int | None:
+    """Writes the current daily totals up to the newest batch as one compaction; returns its batch.
+
+    Later reads start from the newest compaction and skip the batches it covers, so the work of
+    a micro-batch stops growing with the stream's history. Nothing is deleted.
+    """
+    daily_path = f"{output_path}/daily"
+    newest = latest_batch(spark, daily_path)
+    if newest is None:
+        return None
+    _write_batch(_latest_daily(spark, daily_path), f"{daily_path}/{COMPACTED}", newest)
+    return newest
+
+
 _BUDGET_KEY = ["budget_id", "user_id", "category", "amount", "start_date", "end_date"]
 
 
@@ -180,6 +213,7 @@ def start_alert_stream(
     output_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Starts the alert job: after each micro-batch, every budget's spend and message, current.
 
@@ -187,7 +221,8 @@ def start_alert_stream(
     its state and emits only the days that changed (update mode). Each batch appends those
     rows to a daily log under ``output_path/daily``, re-reads the budgets as they stand (so an
     edited budget is picked up by the next batch with data), recomputes only the affected
-    budgets and writes the full current alert table under ``output_path/alerts``.
+    budgets and writes the full current alert table under ``output_path/alerts``. Every
+    ``compact_every`` batches the daily log is compacted (see ``compact_daily_log``).
     """
     distinct = _distinct_stream(stream, ["user_id", "category_name", "amount", "expense_date"])
     day = F.to_date("expense_date")
@@ -204,6 +239,8 @@ def start_alert_stream(
         before = latest_batch(spark, alerts_path, below=batch_id)
         previous = None if before is None else spark.read.parquet(f"{alerts_path}/{BATCH_COLUMN}={before}")
         _write_batch(refresh_alerts(spark, changed, load_budgets(), daily_path, previous), alerts_path, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_daily_log(spark, output_path)
 
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()

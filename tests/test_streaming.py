@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
 from spendguard.functions.alerts import APPROACHING, EXCEEDED, UNDER_CONTROL
 from spendguard.streaming import expenses as streams
 from tests.rows import D, T, budgets_df, expenses_df
@@ -52,7 +54,8 @@ def test_spend_stream_equals_batch_totals(spark, scratch_dir):
     assert got == {("u", "Food"): 12.0, ("v", "food"): 1.0}
 
 
-def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_dir, compact_every):
     source, out, ckpt, budgets_path = _paths(scratch_dir, "feed", "out", "ckpt", "budgets")
     budgets_df(spark, [(1, "u", "Food", 100, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v1")
     current = {"path": budgets_path + "/v1"}
@@ -63,7 +66,7 @@ def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_d
     def run(rows):
         _deliver(spark, rows, source)
         stream = streams.read_expense_stream(spark, source, 1)
-        _run(streams.start_alert_stream(stream, load_budgets, out, ckpt, RUN_TO_END))
+        _run(streams.start_alert_stream(stream, load_budgets, out, ckpt, RUN_TO_END, compact_every))
         return {r.budget_id: (float(r.spent), r.message) for r in streams.current_alerts(spark, out).collect()}
 
     assert run([("A", "u", 50, "Food", T(2024, 1, 5))]) == {1: (50.0, UNDER_CONTROL)}
@@ -73,3 +76,5 @@ def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_d
     budgets_df(spark, [(1, "u", "Food", 80, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v2")
     current["path"] = budgets_path + "/v2"
     assert run([("C", "u", 0, "Food", T(2024, 2, 1))]) == {1: (90.0, EXCEEDED)}
+    compacted = os.path.isdir(os.path.join(out, "daily", streams.COMPACTED))
+    assert compacted == (compact_every == 1)
