@@ -14,7 +14,7 @@ used: the service counts a record however late it arrives, so the de-duplication
 every id seen (a RocksDB state store, ``spark.sql.streaming.stateStore.providerClass``, keeps
 that state on local disk of the executors rather than in memory). Progress lives in the
 checkpoint; every sink either is Spark's exactly-once file sink or writes a directory named by
-the micro-batch id, so a batch replayed after a failure replaces its own earlier output.
+the micro-batch id, so a batch replayed after a failure finds its committed output in place.
 """
 
 from __future__ import annotations
@@ -83,9 +83,21 @@ def start_expense_ingest(
     return queries
 
 
+def _committed(spark: SparkSession, directory: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{directory}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's output under ``batch_id=N``; a replay of the batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    """Writes one micro-batch's output under ``batch_id=N``.
+
+    A micro-batch replayed after a failure produces the same output, so a directory that was
+    already committed is kept as it is; only an incomplete attempt of the same batch is replaced.
+    """
+    target = f"{path}/{BATCH_COLUMN}={batch_id}"
+    if not _committed(df.sparkSession, target):
+        df.write.mode("overwrite").parquet(target)
 
 
 def _distinct_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
