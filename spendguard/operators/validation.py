@@ -36,6 +36,9 @@ MESSAGES = {
     "END_INVALID": "Date format must be DD-MM-YYYY.",
     "PERIOD_ORDER": "End date must be after the start date.",
     "SUPERSEDED": "A later change to this budget in the same batch replaces this one.",
+    "DELETED_IN_BATCH": "The budget is deleted by another request in the same batch.",
+    "USER_OR_CATEGORY_EMPTY": "User ID and category are both required.",
+    "CATEGORY_NOT_FOUND": "No budget of this user in this category.",
 }
 # On create, a bad amount of either kind shows the same message.
 CREATE_MESSAGES = {
