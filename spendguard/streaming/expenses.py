@@ -151,7 +151,9 @@ def _latest_daily(spark: SparkSession, daily_path: str, keys: DataFrame | None =
     """Current daily spend (each day's newest total), for the given (user_id, category_name) keys."""
     log = _daily_log(spark, daily_path)
     if keys is not None:
-        log = rows_with_keys(log, keys, ["user_id", "category_name"])
+        # The keys come from the affected budgets, which are only known once this batch runs;
+        # adaptive execution broadcasts them when their measured size is small.
+        log = log.join(keys.dropDuplicates(), ["user_id", "category_name"], "left_semi")
     return log.groupBy("user_id", "category_name", "spend_day").agg(
         F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
         F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
