@@ -121,3 +121,15 @@ def test_jdbc_failed_write_raises(spark):
     budgets = budgets_df(spark, [(1, "u", "Rent", 5, D(2024, 1, 1), D(2024, 1, 2))])
     with pytest.raises(DatabaseExecutionError):
         jdbc.append_budgets_jdbc(budgets, "jdbc:derby:memory:nowhere-missing-db", "BUDGETS")
+
+
+def test_csv_extra_columns_and_multiline_values(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"extra-{uuid.uuid4().hex}")
+    header = ",".join(["note_for_team"] + BUDGET_COLUMNS)
+    _write(
+        f"{root}/x.csv",
+        f'{header}\nignored,7,u,Food,10,01-01-2024,31-01-2024,"two\nlines",1,console\nignored,8,u,Food,20,01-02-2024,29-02-2024,,,\n',
+    )
+    rows = {r.budget_id: r for r in read_budget_csv(spark, root).collect()}
+    assert rows["7"].comments == "two\nlines" and rows["7"].alert_preference == "console"
+    assert (rows["8"].amount, rows["8"].comments, rows["8"].line_no) == ("20", None, 3)
