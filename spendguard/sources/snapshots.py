@@ -75,10 +75,18 @@ def write_snapshot(df: DataFrame, target: str | None = None, name: str = "budget
     spark = df.sparkSession
     target = target or new_location(spark, name)
     refuse_overwrite(df, target)
+    if path_exists(spark, target):
+        raise InvalidDataError(f"refusing to write {target}: it already exists")
     df.write.mode("errorifexists").parquet(target)
     return target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -87,6 +87,8 @@ def test_snapshot_refuses_to_overwrite_its_input(spark):
     with pytest.raises(InvalidDataError):
         write_snapshot(again.where(F.col("budget_id") > 0), path)
     assert again.count() == budgets.count()
+    with pytest.raises(InvalidDataError):
+        write_snapshot(budgets, path)
 
 
 def test_jdbc_round_trip(spark):
