@@ -135,3 +135,20 @@ def test_csv_extra_columns_and_multiline_values(spark, scratch_dir):
     rows = {r.budget_id: r for r in read_budget_csv(spark, root).collect()}
     assert rows["7"].comments == "two\nlines" and rows["7"].alert_preference == "console"
     assert (rows["8"].amount, rows["8"].comments, rows["8"].line_no) == ("20", None, 3)
+
+
+def test_import_over_uploaded_files_reports_file_lines(spark, scratch_dir):
+    from spendguard.plans.write_jobs import import_budget_files
+
+    root = os.path.join(scratch_dir, f"import-{uuid.uuid4().hex}")
+    header = ",".join(reversed(BUDGET_COLUMNS))
+    # Made-up upload with one bad amount on line 3.
+    _write(
+        f"{root}/jan.csv",
+        f"{header}\nEmail,5,,31-01-2024,01-01-2024,100,Food,u,501\nEmail,5,,31-01-2024,01-01-2024,abc,Food,u,502\n",
+    )
+    result = import_budget_files(spark, root, budgets_df(spark, []))
+    assert [(r.source_file, r.line_no, r.budget_id, r.reason) for r in result.rejects.collect()] == [
+        ("jan.csv", 3, "502", "AMOUNT_INVALID")]
+    (row,) = result.budgets.collect()
+    assert (row.budget_id, row.comments, row.alert_threshold, row.alert_preference) == (501, "NA", 5, "Email")
