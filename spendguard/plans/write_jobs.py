@@ -90,3 +90,6 @@ SELECT CAST(budget_id AS VARCHAR) AS budget_id, NULLIF(user_id, '') AS user_id,
        NULLIF(alert_preference, '') AS alert_preference
 FROM budgets
 """
+
+# What a snapshot of the budgets table reads back as: the table as stored.
+BUDGETS_AS_STORED_SQL = "SELECT * FROM budgets"
