@@ -63,10 +63,12 @@ def parse_amount(c) -> Column:
 def parse_day_first_date(c) -> Column:
     """A day-first date such as '1-8-2024' or '01-08-2024'; null for anything else.
 
-    Surrounding spaces, ISO order, two-digit years and impossible days (31-02-2024) give null.
+    Surrounding spaces, ISO order, two-digit years, year 0000 and impossible days (31-02-2024)
+    give null.
     """
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, DAY_FIRST_FORMAT))
+    real_year = F.substring(c, -4, 4) != "0000"
+    return F.when(c.rlike(DAY_FIRST_PATTERN) & real_year, F.try_to_date(c, DAY_FIRST_FORMAT))
 
 
 def parse_threshold(c, default: int = 1) -> Column:

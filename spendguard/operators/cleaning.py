@@ -198,7 +198,7 @@ _PARSE = {
         "THEN TRY_CAST(trim({c}) AS DECIMAL(18,2)) END"
     ),
     "date": (
-        "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
+        "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND right({c}, 4) <> '0000' "
         "THEN CAST(try_strptime({c}, '%d-%m-%Y') AS DATE) END"
     ),
 }
