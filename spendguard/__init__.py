@@ -7,4 +7,11 @@ report whether it is under control, approaching its limit or exceeded, in batch
 Every operator is a function from DataFrames to DataFrames built from Spark's own expressions.
 """
 
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
+
 __version__ = "0.1.0"
+
+# Functions that run inside Spark tasks travel with their code, so workers need no copy of this package.
+register_pickle_by_value(sys.modules[__name__])
