@@ -169,6 +169,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     total = float(items.agg(F.sum("size")).first()[0] or 0)
     average = total / n_shards
     shared = items.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
+    shared = stored(shared, "shard-links")  # a plain table on one side lets Spark split a link that very many documents share
     marked = stored(items.join(shared.withColumn("linked", F.lit(True)), "link", "left"), "shard-marked")
     linked = stored(
         marked.where("linked").drop("linked").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")),
