@@ -15,7 +15,7 @@ from spendguard.llm.words import split_words
 
 FEATURE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7)
-MOST_PER_LABEL = 2000
+MOST_PER_LABEL = 1000
 ROUNDS = 150
 CERTAIN = 10.0
 PENALTY = 1e-4
@@ -84,10 +84,11 @@ class Vectors:
 
     @staticmethod
     def of(features: list[np.ndarray], values: list[np.ndarray]) -> Vectors:
-        row = np.repeat(np.arange(len(features)), np.array([len(f) for f in features], np.int64))
-        return Vectors(
-            row, np.concatenate([*features, np.empty(0, np.uint32)]).astype(np.int64), np.concatenate([*values, np.empty(0)]), len(features)
-        )
+        """From each row's features and values. Features of a single entry are left out; they tell nothing."""
+        flat = np.concatenate([*features, np.empty(0, np.uint32)])
+        shared = np.bincount(flat, minlength=1 << FEATURE_BITS)[flat] > 1
+        row = np.repeat(np.arange(len(features)), np.array([len(f) for f in features], np.int64))[shared]
+        return Vectors(row, flat[shared].astype(np.int64), np.concatenate([*values, np.empty(0, np.float32)])[shared], len(features))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.feature] * self.value, self.n)

@@ -28,11 +28,11 @@ STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repe
 
 #: Measures that rules bound from above, and the cutoffs tried, from the mildest.
 MEASURES = {
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "duplicate_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "capital_letters": F.col("n_capitals") / F.col("word_chars"),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "duplicate_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "capital_letters": "try_divide(n_capitals, word_chars)",
+    "marks_per_word": "try_divide(n_marks, n_words)",
 }
 CUTOFFS = (2.0, 1.5, 1.0, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06, 0.05)
 MAX_LOSS = 0.01
@@ -103,7 +103,7 @@ def safe_cutoffs(
     (1: good). Only counts per stratum reach the driver.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    over = [F.count_if(m > c).alias(f"{name}>{c}") for name, m in MEASURES.items() for c in CUTOFFS]
+    over = [F.count_if(F.expr(m) > c).alias(f"{name}>{c}") for name, m in MEASURES.items() for c in CUTOFFS]
     rows = measured.where(~base_failed()).join(good, "doc_id", "left_semi").groupBy(stratum).agg(F.count("*").alias("good"), *over).collect()
     budget = error / max(1, len(MEASURES) * len(rows))
     loss = max_loss / len(MEASURES)
@@ -124,7 +124,7 @@ def passes(cutoffs: dict[str, dict[str | None, float]], stratum: Column) -> Colu
         limit = F.lit(None).cast("double")
         for value, cutoff in by_stratum.items():
             limit = F.when(stratum.eqNullSafe(F.lit(value)), F.lit(cutoff)).otherwise(limit)
-        ok = ok & ~F.coalesce(MEASURES[name] > limit, F.lit(False))
+        ok = ok & ~F.coalesce(F.expr(MEASURES[name]) > limit, F.lit(False))
     return ok
 
 

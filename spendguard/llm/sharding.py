@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendguard.llm.constants import constant_array
 from spendguard.llm.storage import stored
 
 MAX_ROUNDS = 10
 SLACK = 0.98  # linked documents fill a shard to this part; the others even out the rest
 LARGE = 256  # a document above 1/LARGE of a shard is placed by size
+SMALL = 64  # a group below 1/SMALL of a shard fits wherever there is room
 KEY_RANGES = 16384
 
 
@@ -55,7 +57,7 @@ def _quotas(wanted: dict[tuple[int, int], float], load: list[float], room: float
 
 def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
     """Moves linked documents towards their neighbours. Keeps the columns; ``shard`` changes."""
-    stuck = 0.0
+    moved = 0.0
     for step in range(MAX_ROUNDS):
         held = stored(linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes")), "shard-votes")
         load = [0.0] * n_shards
@@ -64,8 +66,13 @@ def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
         has_room = [k for k in range(n_shards) if load[k] < room * 0.995]
         vote = F.struct("bytes", F.xxhash64("link", "shard").alias("tie"), "shard")
         votes = held.select("link", vote.alias("own")).groupBy("link").agg(F.collect_list("own").alias("votes"))
+        # A shard with more of the group is better. A small group whose best shard is full leaves
+        # it for the best one with room, as one more move then unites it.
+        is_open = lambda shard: F.array_contains(constant_array(has_room, "int"), shard)
+        small = F.aggregate("votes", F.lit(0).cast("long"), lambda total, v: total + v["bytes"]) <= room / SMALL
+        leaves = small & ~is_open(F.array_max("votes")["shard"])
         better = F.array_max(
-            F.filter("votes", lambda v: (v > F.col("own")) & F.array_contains(F.array(*map(F.lit, has_room)).cast("array<int>"), v["shard"]))
+            F.filter("votes", lambda v: is_open(v["shard"]) & ((v > F.col("own")) | (leaves & (v["shard"] != F.col("own.shard")))))
         )
         moves = stored(
             votes.where(F.size("votes") > 1)
@@ -78,11 +85,11 @@ def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
         wanted = {(r["shard"], r["to"]): float(r["bytes"]) for r in flows}
         part = _quotas(wanted, load, room)
         moving = sum(part[f] * v for f, v in wanted.items())
-        if moving <= 1e-4 * sum(load) or moving == stuck:
+        if moving <= 1e-4 * sum(load) or moving == moved:
             break
-        stuck = moving
+        moved = moving
         table = [part.get((a, b), 0.0) for a in range(n_shards) for b in range(n_shards)]
-        quota = F.element_at(F.array(*map(F.lit, table)), F.col("shard") * n_shards + F.col("to") + 1)
+        quota = F.element_at(constant_array(table, "double"), F.col("shard") * n_shards + F.col("to") + 1)
         targets = moves.select("link", "shard", "to", quota.alias("quota"))
         goes = F.col("to").isNotNull() & (chance(F.col("doc_id"), step) < F.col("quota"))
         linked = stored(
@@ -116,8 +123,8 @@ def _filled(free: DataFrame, n_shards: int, load: list[float], average: float) -
     for row in free.where(is_large).select("size").orderBy(F.col("size").desc()).collect():
         k = min(range(n_shards), key=load.__getitem__)
         load[k] += row["size"]
-        places.append(str(k))
-    place = F.element_at(F.split(F.lit(",".join(places)), ","), F.col("rank")).cast("int")
+        places.append(k)
+    place = F.element_at(constant_array(places, "int"), F.col("rank"))
     large = large.withColumn("shard", place).drop("rank") if places else large.withColumn("shard", F.col("rank")).drop("rank")
 
     # The others are laid out in hash order and cut where prefix sums of bytes reach the room left.
@@ -182,7 +189,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     for row in linked.groupBy("shard").agg(F.sum("size").alias("bytes")).collect():  # one row per shard
         load[row["shard"]] = float(row["bytes"])
     excess = [max(0.0, 1 - average / x) if x else 0.0 for x in load]
-    leaves = chance(F.col("doc_id"), "leave") < F.element_at(F.array(*map(F.lit, excess)), F.col("shard") + 1)
+    leaves = chance(F.col("doc_id"), "leave") < F.element_at(constant_array(excess, "double"), F.col("shard") + 1)
     if any(excess):
         linked = stored(linked.withColumn("leaves", leaves), "shard-trimmed")
         stays, free = linked.where("not leaves").drop("leaves"), linked.where("leaves").drop("leaves", "shard")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendguard.llm.components import connected_components
+from spendguard.llm.constants import constant_array
 from spendguard.llm.storage import stored
 from spendguard.llm.words import split_words
 
@@ -127,7 +128,7 @@ def choose_limits(n: int, both: np.ndarray, parts: list[list[int]], distance: in
 
 def look_up_masks(n: int, both: np.ndarray, distance: int) -> list[int]:
     """The bit masks under which fingerprints are looked up; close ones agree under one of them."""
-    cheapest = None
+    n, cheapest = max(n, 1), None
     for m in range(1, distance + 2):
         parts = correlated_parts(n, both, m)
         cost, limits = choose_limits(n, both, parts, distance)
@@ -197,8 +198,8 @@ def _links_by_centre(prints: DataFrame, distance: int) -> DataFrame:
     suffices. At an odd distance one side lists one bit more, and candidates are verified.
     """
     flips = lambda most: [0] + [_signed(sum(1 << b for b in c)) for k in range(1, most + 1) for c in combinations(range(BITS), k)]
-    around = lambda most: prints.select("print", F.explode(F.array(*map(F.lit, flips(most)))).alias("flip")).select(
-        "print", F.col("print").bitwiseXOR("flip").alias("centre")
+    around = lambda most: prints.select("print", F.explode(constant_array(flips(most), "bigint")).alias("flip")).select(
+        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("centre")
     )
     if distance % 2 == 0:
         near = around(distance // 2)

@@ -60,7 +60,7 @@ def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                 )
 
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(runs, "half long, run long, doc_id long, start int, n int")
-    repeated = found.groupBy("half").agg(F.count("*").alias("times")).where("times > 1").select("half")
+    repeated = stored(found.groupBy("half").agg(F.count("*").alias("times")).where("times > 1").select("half"), "substring-halves")
     return stored(found.join(repeated, "half", "left_semi"), "substring-runs")
 
 
@@ -100,6 +100,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     edges = firsts.join(varied, "half", "left_semi").select("first.doc_id", "first.start", "n")
     windows = stored(_window_rows(docs, edges, window), "substring-windows")
     first = windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    first = stored(first, "substring-first-windows")
     single = windows.join(first, ["one", "two"]).where(place > F.col("first"))
     return whole.unionByName(single.select("doc_id", "start", F.lit(window).alias("length")))
 
