@@ -30,11 +30,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _limit_share(amount: Column, ratio: Decimal) -> Column:
-    return amount * F.lit(ratio)
+def reaches_share(spent: Column, amount: Column, ratio: Decimal | Column) -> Column:
+    """Whether spend reaches a share of the limit, to the last digit.
+
+    Both sides get four decimals first; Spark would otherwise round the share to whole cents.
+    """
+    ratio = F.lit(ratio) if isinstance(ratio, Decimal) else ratio
+    return spent.cast("decimal(38,4)") >= (amount.cast("decimal(20,2)") * ratio).cast("decimal(38,4)")
 
 
-def alert_message(spent, amount, ratio: Decimal = APPROACHING_RATIO) -> Column:
+def alert_message(spent, amount, ratio: Decimal | Column = APPROACHING_RATIO) -> Column:
     """Message for in-period spend: exceeded at or over the limit, approaching at or over the ratio.
 
     A null limit is under control; a zero limit with zero spend is exceeded.
@@ -43,7 +48,7 @@ def alert_message(spent, amount, ratio: Decimal = APPROACHING_RATIO) -> Column:
     return (
         F.when(amount.isNull(), F.lit(UNDER_CONTROL))
         .when(spent >= amount, F.lit(EXCEEDED))
-        .when(spent >= _limit_share(amount, ratio), F.lit(APPROACHING))
+        .when(reaches_share(spent, amount, ratio), F.lit(APPROACHING))
         .otherwise(F.lit(UNDER_CONTROL))
     )
 
@@ -54,7 +59,7 @@ def report_status(spent, amount, ratio: Decimal = APPROACHING_RATIO) -> Column:
     return (
         F.when(spent.isNull() | amount.isNull(), F.lit(STATUS_UNDER_CONTROL))
         .when(spent >= amount, F.lit(STATUS_EXCEEDED))
-        .when(spent >= _limit_share(amount, ratio), F.lit(STATUS_APPROACHING))
+        .when(reaches_share(spent, amount, ratio), F.lit(STATUS_APPROACHING))
         .otherwise(F.lit(STATUS_UNDER_CONTROL))
     )
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from spendguard.schemas import MONEY
 
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. Words such as nan or infinity and thousands separators do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Day-first date: one- or two-digit day and month, four-digit year, '-' between them.
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 DAY_FIRST_FORMAT = "d-M-yyyy"
 
 
@@ -49,14 +49,19 @@ def parse_budget_id(c) -> Column:
     return parse_integer(c, "bigint")
 
 
+def strip_space(c) -> Column:
+    """Text without any white space around it: spaces, tabs, line breaks and the like."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def is_decimal_text(c) -> Column:
-    """True when the trimmed text is a decimal number (exponent allowed)."""
-    return F.trim(_col(c)).rlike(DECIMAL_PATTERN)
+    """True when the text, stripped of white space, is a decimal number (exponent allowed)."""
+    return strip_space(c).rlike(DECIMAL_PATTERN)
 
 
 def parse_amount(c) -> Column:
     """Typed money as a two-place decimal rounded half up; null if the text is not a number."""
-    t = F.trim(_col(c))
+    t = strip_space(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(MONEY))
 
 

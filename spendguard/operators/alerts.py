@@ -7,10 +7,13 @@ statuses. The rest derive from these two.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendguard.functions.alerts import (
+    APPROACHING_RATIO,
     APPROACHING,
     EXCEEDED,
     UNDER_CONTROL,
@@ -110,7 +113,8 @@ def budget_burn_rate(budgets: DataFrame, expenses: DataFrame, as_of, unique: boo
     For budgets with both dates, start <= end and start <= ``as_of``: spend to date counts the
     budget's matching expenses from its start to the earlier of ``as_of`` and its end (both
     read as midnight, as for alerts); the projection scales it from the days elapsed to the
-    days of the whole period, and gets the alert message it would earn.
+    days of the whole period, and gets the alert message it would earn. Days are counted from
+    midnight to midnight, so a budget that starts on ``as_of`` has no pace yet and keeps its spend.
     """
     started = budgets.where(
         F.col("start_date").isNotNull()
@@ -122,9 +126,9 @@ def budget_burn_rate(budgets: DataFrame, expenses: DataFrame, as_of, unique: boo
         "end_date", F.least(F.col("end_date"), F.lit(as_of))
     )
     to_date = budget_period_spend(cut, expenses, unique=unique)
-    elapsed = F.datediff("end_date", "start_date") + 1
-    total = F.datediff("_period_end", "start_date") + 1
-    projected = (F.col("spent") * total / elapsed).cast(TOTAL)
+    elapsed = F.datediff("end_date", "start_date")
+    total = F.datediff("_period_end", "start_date")
+    projected = F.when(elapsed > 0, (F.col("spent") * total / F.nullif(elapsed, F.lit(0))).cast(TOTAL)).otherwise(F.col("spent"))
     return to_date.select(
         "budget_id",
         "user_id",
@@ -138,6 +142,32 @@ def budget_burn_rate(budgets: DataFrame, expenses: DataFrame, as_of, unique: boo
     )
 
 
+def budget_threshold_alerts(budgets: DataFrame, expenses: DataFrame, units: DataFrame, unique: bool = False) -> DataFrame:
+    """Alerts that warn at each budget's own threshold.
+
+    A threshold counts the percent of the limit still left, or the tenths of it spent, as
+    ``units`` (budget_id, threshold_unit) says. Budgets without a threshold or a known unit
+    warn at 90%.
+    """
+    spent = budget_period_spend(budgets, expenses, unique=unique).join(units.select("budget_id", "threshold_unit"), "budget_id", "left")
+    threshold = F.col("alert_threshold").cast("decimal(12,0)")
+    ratio = (
+        F.when(F.col("threshold_unit") == "percent_left", (F.lit(100) - threshold) * F.lit(Decimal("0.01")))
+        .when(F.col("threshold_unit") == "tenths_spent", threshold * F.lit(Decimal("0.1")))
+        .cast("decimal(16,2)")
+    )
+    ratio = F.coalesce(ratio, F.lit(APPROACHING_RATIO).cast("decimal(16,2)"))
+    return spent.select(
+        "budget_id",
+        "user_id",
+        "category",
+        "amount",
+        "spent",
+        (F.col("amount") * ratio).cast("decimal(38,4)").alias("warn_at"),
+        alert_message("spent", "amount", ratio).alias("message"),
+    )
+
+
 def user_alert_summary(budgets: DataFrame, expenses: DataFrame, unique: bool = False) -> DataFrame:
     """Per user: budgets by alert message, total limits and total in-period spend."""
     alerts = alerts_with_budget(budgets, expenses, unique=unique)
@@ -264,17 +294,37 @@ b AS (SELECT *, least(end_date, DATE '2024-06-15') AS cut FROM budgets
         AND start_date <= DATE '2024-06-15'),
 s AS (
   SELECT b.budget_id, b.user_id, b.category, b.amount,
-         CAST(b.cut - b.start_date + 1 AS INTEGER) AS elapsed_days,
-         CAST(b.end_date - b.start_date + 1 AS INTEGER) AS total_days,
+         CAST(b.cut - b.start_date AS INTEGER) AS elapsed_days,
+         CAST(b.end_date - b.start_date AS INTEGER) AS total_days,
          CAST(COALESCE(SUM(e.amount), 0) AS DECIMAL(38,2)) AS spent_to_date
   FROM b LEFT JOIN e ON e.user_id = b.user_id AND e.category_name = b.category
         AND e.expense_date >= CAST(b.start_date AS TIMESTAMP) AND e.expense_date <= CAST(b.cut AS TIMESTAMP)
   GROUP BY ALL
 ),
-p AS (SELECT *, CAST(spent_to_date * total_days / elapsed_days AS DECIMAL(38,2)) AS projected_spend FROM s)
+p AS (SELECT *, CASE WHEN elapsed_days = 0 THEN spent_to_date ELSE
+         CAST(sign(spent_to_date) * ((200 * abs(spent_to_date) * total_days + elapsed_days)::HUGEINT // (2 * elapsed_days)) AS DECIMAL(38,2)) / 100
+       END::DECIMAL(38,2) AS projected_spend FROM s)
 SELECT *, CASE WHEN amount IS NULL THEN 'Budget is under control.'
                WHEN projected_spend >= amount THEN 'Budget exceeded!'
                WHEN projected_spend >= amount * 0.9 THEN 'Budget limit approaching!'
                ELSE 'Budget is under control.' END AS projected_message
 FROM p
 """
+
+BUDGET_THRESHOLD_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT ids, user_id, category_name, amount, expense_date FROM expenses),
+s AS (
+  SELECT b.budget_id, b.user_id, b.category, b.amount, b.alert_threshold AS t, u.threshold_unit AS unit,
+         CAST(COALESCE(SUM(e.amount), 0) AS DECIMAL(38,2)) AS spent
+  FROM budgets b LEFT JOIN threshold_units u USING (budget_id)
+  LEFT JOIN e ON e.user_id = b.user_id AND e.category_name = b.category
+       AND e.expense_date >= CAST(b.start_date AS TIMESTAMP) AND e.expense_date <= CAST(b.end_date AS TIMESTAMP)
+  GROUP BY ALL
+),
+w AS (SELECT budget_id, user_id, category, amount, spent, CAST(amount * CASE WHEN t IS NULL THEN 90
+        WHEN unit = 'percent_left' THEN 100 - t WHEN unit = 'tenths_spent' THEN 10 * t ELSE 90 END AS DECIMAL(38,4)) / 100 AS at FROM s)
+SELECT budget_id, user_id, category, amount, spent, CAST(at AS DECIMAL(38,4)) AS warn_at,
+       CASE WHEN spent >= amount THEN 'Budget exceeded!' WHEN spent >= CAST(at AS DECIMAL(38,4)) THEN 'Budget limit approaching!'
+            ELSE 'Budget is under control.' END AS message
+FROM w
+"""

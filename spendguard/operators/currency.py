@@ -93,7 +93,11 @@ def convert_currency(
     source: str = DEFAULT_SOURCE,
     target: str = DEFAULT_TARGET,
 ) -> DataFrame:
-    """Every budget with ``converted_amount`` = amount x the latest rate, an unrounded double."""
+    """Every budget with ``converted_amount`` = amount x the latest rate, an unrounded double.
+
+    Fails when there is no such rate, also if no budget needs converting.
+    """
+    require_rate(documents, source, target)
     rate = latest_rate(documents, source, target)
     converted = F.when(F.col("amount").isNotNull(), F.col("amount").cast("double") * rate)
     return budgets.select(

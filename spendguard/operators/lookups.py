@@ -1,10 +1,10 @@
-"""Looking up a batch of keys in a large table without shuffling the table.
+"""Looking up a batch of keys in a large table.
 
-A batch of requests names a few budgets and users; the budgets table may be huge. Joining the
-two directly shuffles the whole table. Instead, the table is first filtered by a semi-join with
-the batch's keys, broadcast to every task when the keys are provably few, and only the
-filtered rows take part in later joins. Beyond the limit the semi-join is an ordinary shuffled
-join, so a very large batch still runs, only slower.
+A batch of requests names a few budgets and users; the budgets table may be huge. The table is
+first filtered by a semi-join with the batch's keys, and only the filtered rows take part in
+later joins. Spark sends the keys to every task when their size in bytes, estimated before the
+job or measured while it runs, is below ``spark.sql.autoBroadcastJoinThreshold``. Larger batches
+are joined by a shuffle. Nothing is counted beforehand.
 """
 
 from __future__ import annotations
@@ -12,22 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most key rows a lookup broadcasts. Keys are one or two short columns, so this stays in the
-# tens of megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def small_side(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check is a bounded count: it stops after ``max_rows + 1`` rows.
-    """
-    return F.broadcast(keys) if keys.limit(max_rows + 1).count() <= max_rows else keys
-
-
-def rows_with_keys(table: DataFrame, keys: DataFrame, on: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def rows_with_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``table`` whose ``on`` columns equal some row of ``keys`` (nulls never match)."""
     wanted = keys.select(*on)
     for c in on:
         wanted = wanted.where(F.col(c).isNotNull())
-    return table.join(small_side(wanted, max_rows), on, "left_semi")
+    return table.join(wanted, on, "left_semi")

@@ -233,6 +233,16 @@ def duplicate_expense_report(expenses: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_category_id(expenses: DataFrame, unique: bool = False) -> DataFrame:
+    """All-time spend per category code, with every name the code was used under."""
+    rows = distinct_expenses(expenses, ["category_id", "category_name", "amount"], unique=unique)
+    return rows.groupBy("category_id").agg(
+        F.array_sort(F.collect_set("category_name")).alias("category_names"),
+        F.sum("amount").cast(TOTAL).alias("spent"),
+        F.count(F.lit(1)).alias("expenses"),
+    )
+
+
 def category_code_conflicts(expenses: DataFrame, unique: bool = False) -> DataFrame:
     """Category codes used with more than one category name, one row per code and name.
 
@@ -361,3 +371,10 @@ __all__ = [
     "total_expenses",
     "unbudgeted_spend",
 ]
+
+SPEND_BY_CATEGORY_ID_SQL = """
+SELECT category_id, list_sort(list(DISTINCT category_name)) AS category_names,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS spent, COUNT(*) AS expenses
+FROM (SELECT DISTINCT ids, category_id, category_name, amount FROM expenses) e
+GROUP BY category_id
+"""

@@ -117,3 +117,12 @@ def spending_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_null_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.audit_null_dates(tables.budgets(spark, data_dir))
+
+
+def budget_threshold_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    units = spark.read.parquet(tables.table_path(data_dir, "threshold_units"))
+    return alerts.budget_threshold_alerts(*_both(spark, data_dir), units)
+
+
+def spend_by_category_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.spend_by_category_id(tables.expenses(spark, data_dir))
