@@ -321,10 +321,10 @@ s AS (
        AND e.expense_date >= CAST(b.start_date AS TIMESTAMP) AND e.expense_date <= CAST(b.end_date AS TIMESTAMP)
   GROUP BY ALL
 ),
-w AS (SELECT budget_id, user_id, category, amount, spent, CAST(amount * CASE WHEN t IS NULL THEN 90
-        WHEN unit = 'percent_left' THEN 100 - t WHEN unit = 'tenths_spent' THEN 10 * t ELSE 90 END AS DECIMAL(38,4)) / 100 AS at FROM s)
-SELECT budget_id, user_id, category, amount, spent, CAST(at AS DECIMAL(38,4)) AS warn_at,
-       CASE WHEN spent >= amount THEN 'Budget exceeded!' WHEN spent >= CAST(at AS DECIMAL(38,4)) THEN 'Budget limit approaching!'
+w AS (SELECT budget_id, user_id, category, amount, spent, CAST(amount * CAST(0.01 * CASE WHEN t IS NULL THEN 90
+        WHEN unit = 'percent_left' THEN 100 - t WHEN unit = 'tenths_spent' THEN 10 * t ELSE 90 END AS DECIMAL(12,2)) AS DECIMAL(38,4)) AS warn_at FROM s)
+SELECT budget_id, user_id, category, amount, spent, warn_at,
+       CASE WHEN spent >= amount THEN 'Budget exceeded!' WHEN spent >= warn_at THEN 'Budget limit approaching!'
             ELSE 'Budget is under control.' END AS message
 FROM w
 """

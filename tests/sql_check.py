@@ -13,7 +13,7 @@ TABLES = ["budgets", "expenses", "budget_import", "budget_requests", "rate_docum
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in [*TABLES, "threshold_units"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
@@ -23,6 +23,8 @@ def _norm(v):
         return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, Decimal):
         return v.normalize()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 
