@@ -91,7 +91,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
             spans.append((start, found.end(), "email"))
             free = found.end()
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found[0].split("."))):
             spans.append((*found.span(), "ip"))
     for found in _CARD.finditer(text):
         digits = found[0].replace(" ", "").replace("-", "")

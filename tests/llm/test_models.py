@@ -84,6 +84,11 @@ def test_pattern_spans_match_the_plain_patterns(spark):
     assert len(rows) == len(texts)
 
 
+def test_addresses_with_thousands_of_leading_zeros_are_read():
+    assert personal_data.pattern_spans("0" * 5000 + "1.2.3.4") == [(0, 5007, "ip")]
+    assert personal_data.pattern_spans("0" * 5000 + "256.2.3.4") == []
+
+
 def test_credentials_are_found_and_prose_is_left_alone(spark):
     """The credentials are random strings made up for the test."""
     chance = random.Random(5)
