@@ -37,7 +37,6 @@ MESSAGES = {
     "PERIOD_ORDER": "End date must be after the start date.",
     "SUPERSEDED": "A later change to this budget in the same batch replaces this one.",
     "DELETED_IN_BATCH": "The budget is deleted by another request in the same batch.",
-    "USER_OR_CATEGORY_EMPTY": "User ID and category are both required.",
     "CATEGORY_NOT_FOUND": "No budget of this user in this category.",
 }
 # On create, a bad amount of either kind shows the same message.
@@ -144,7 +143,7 @@ def _budget_facts(budgets: DataFrame, parsed_requests: DataFrame) -> DataFrame:
     return rows_with_keys(facts, parsed_requests, ["_id"])
 
 
-def _known_users(budgets: DataFrame, requests: DataFrame) -> DataFrame:
+def known_users(budgets: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests' users that own at least one budget."""
     owners = budgets.select(F.col("user_id").alias("_user"))
     named = requests.select(F.col("user_id").alias("_user"))
@@ -155,7 +154,7 @@ def _with_facts(requests: DataFrame, budgets: DataFrame, users: bool) -> DataFra
     parsed = _parsed(requests)
     out = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     if users:
-        known = _known_users(budgets, requests)
+        known = known_users(budgets, requests)
         out = out.join(known, out["user_id"] == known["_user"], "left").drop("_user")
     return out
 
@@ -232,7 +231,7 @@ def budget_id_exists(creates: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def user_exists(edits: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per edit request: does its user own at least one budget? Blank users never do."""
-    known = _known_users(budgets, edits)
+    known = known_users(budgets, edits)
     joined = edits.join(known, edits["user_id"] == known["_user"], "left")
     found = F.coalesce(F.col("_user_found"), F.lit(False)) & ~is_blank("user_id")
     return joined.select("request_id", "user_id", found.alias("user_found"))

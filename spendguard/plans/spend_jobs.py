@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendguard.operators import alerts, reports, spend
+from spendguard.operators import alert_history, alerts, reports, spelling, spend, statements
 from spendguard.plans import settings
 from spendguard.sources import tables
 
@@ -126,3 +126,15 @@ def budget_threshold_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def spend_by_category_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.spend_by_category_id(tables.expenses(spark, data_dir))
+
+
+def alert_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alert_history.alert_history(*_both(spark, data_dir))
+
+
+def category_spelling_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.category_spelling_impact(*_both(spark, data_dir))
+
+
+def monthly_statements_in_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.monthly_statements_in_currency(tables.expenses(spark, data_dir), tables.rate_documents(spark, data_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -91,6 +92,20 @@ RATE_DOCUMENTS = StructType(
     ]
 )
 
+# Everything the spending dashboard shows, one row per item of each dataset.
+DASHBOARD = StructType(
+    [
+        StructField("dataset", StringType()),
+        StructField("item", StringType()),
+        StructField("category", StringType()),
+        StructField("start_date", DateType()),
+        StructField("budgeted", TOTAL),
+        StructField("spent", TOTAL),
+        StructField("share", DoubleType()),
+        StructField("status", StringType()),
+    ]
+)
+
 TABLES = {
     "budgets": BUDGETS,
     "expenses": EXPENSES,
