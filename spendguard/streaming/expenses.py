@@ -20,8 +20,10 @@ the micro-batch id, so a batch replayed after a failure finds its committed outp
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,6 +111,7 @@ def start_spend_stream(
     output_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Starts all-time spend per (user_id, category_name); each batch publishes its changed groups."""
     totals = (
@@ -116,109 +119,109 @@ def start_spend_stream(
         .groupBy("user_id", "category_name")
         .agg(F.sum("amount").cast(TOTAL).alias("spent"))
     )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_batch(df, output_path, batch_id))
-    )
-    return _trigger(writer, trigger).start()
+    spark = stream.sparkSession
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, output_path, batch_id)
+        _compact(output_path, batch_id, compact_every, lambda: current_spend(spark, output_path))
 
-def current_spend(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest published total of every group: the value from the newest batch that changed it."""
-    published = spark.read.parquet(output_path)
-    return published.groupBy("user_id", "category_name").agg(F.max_by("spent", BATCH_COLUMN).alias("spent"))
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, trigger).start()
 
 
 COMPACTED = "compacted"
 
 
-def _daily_log(spark: SparkSession, daily_path: str) -> DataFrame:
-    """The daily log as rows with a ``batch_id``: the newest compaction plus the batches after it."""
-    base = latest_batch(spark, f"{daily_path}/{COMPACTED}")
-    batches = spark.read.parquet(f"{daily_path}/{BATCH_COLUMN}=*").withColumn(
-        BATCH_COLUMN, F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_COLUMN}=([0-9]+)", 1).cast("bigint")
-    )
-    if base is None:
-        return batches
-    compacted = spark.read.parquet(f"{daily_path}/{COMPACTED}/{BATCH_COLUMN}={base}").withColumn(
-        BATCH_COLUMN, F.lit(base).cast("bigint")
-    )
-    return compacted.unionByName(batches.where(F.col(BATCH_COLUMN) > base))
-
+def _batches(spark: SparkSession, path: str, above: int = -1, below: int | None = None) -> list[int]:
+    """The committed ``batch_id=N`` directories under ``path`` with above < N < below, ascending.
 
-def _latest_daily(spark: SparkSession, daily_path: str, keys: DataFrame | None = None) -> DataFrame:
-    """Current daily spend (each day's newest total), for the given (user_id, category_name) keys."""
-    log = _daily_log(spark, daily_path)
-    if keys is not None:
-        # The keys come from the affected budgets, which are only known once this batch runs;
-        # adaptive execution broadcasts them when their measured size is small.
-        log = log.join(keys.dropDuplicates(), ["user_id", "category_name"], "left_semi")
-    return log.groupBy("user_id", "category_name", "spend_day").agg(
-        F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
-        F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
-    )
+    This lists names; no data is read. A batch still being written has no commit mark yet.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    found = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COLUMN}="))
+    return [n for n in found if n > above and (below is None or n < below) and _committed(spark, f"{path}/{BATCH_COLUMN}={n}")]
 
 
-def compact_daily_log(spark: SparkSession, output_path: str) -> int | None:
-    """Writes the current daily totals up to the newest batch as one compaction; returns its batch.
+def _published(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """Rows that the batches under ``path`` published, each with its ``batch_id``; None before the first.
 
-    Later reads start from the newest compaction and skip the batches it covers, so the work of
-    a micro-batch stops growing with the stream's history. Nothing is deleted.
+    Only the newest compaction and the batches after it are read, so reading does not grow with
+    the stream's history.
     """
-    daily_path = f"{output_path}/daily"
-    newest = latest_batch(spark, daily_path)
-    if newest is None:
+    base = max(_batches(spark, f"{path}/{COMPACTED}", below=below), default=-1)
+    found = [f"{path}/{BATCH_COLUMN}={n}" for n in _batches(spark, path, base, below)]
+    if base >= 0:
+        found.append(f"{path}/{COMPACTED}/{BATCH_COLUMN}={base}")
+    if not found:
         return None
-    _write_batch(_latest_daily(spark, daily_path), f"{daily_path}/{COMPACTED}", newest)
-    return newest
+    batch = F.regexp_extract(F.col("_metadata.file_path"), rf".*{BATCH_COLUMN}=([0-9]+)/", 1).cast("bigint")
+    return spark.read.parquet(*found).withColumn(BATCH_COLUMN, batch)
 
 
-_BUDGET_KEY = ["budget_id", "user_id", "category", "amount", "start_date", "end_date"]
+def _compact(path: str, batch_id: int, every: int, current: Callable[[], DataFrame]) -> None:
+    """After every ``every``-th batch, stores the current rows in one piece for later reads to start from.
 
+    Nothing is deleted. Batches that a compaction covers are no longer read and may be removed
+    by the usual retention rules.
+    """
+    if every and batch_id % every == every - 1:
+        _write_batch(current(), f"{path}/{COMPACTED}", batch_id)
 
-def _unchanged(budgets: DataFrame, previous: DataFrame) -> DataFrame:
-    """Budgets whose six core values equal those of their previously published alert row."""
-    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in _BUDGET_KEY])
-    cond = None
-    for c in _BUDGET_KEY:
-        eq = budgets[c].eqNullSafe(prev[f"_p_{c}"])
-        cond = eq if cond is None else cond & eq
-    return budgets.join(prev, cond, "left_semi")
+
+def current_spend(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest published total of every group: the value from the newest batch that changed it."""
+    published = _published(spark, output_path)
+    if published is None:
+        raise FileNotFoundError(f"no batches under {output_path}")
+    return published.groupBy("user_id", "category_name").agg(F.max_by("spent", BATCH_COLUMN).alias("spent"))
+
+
+def _latest_daily(published: DataFrame) -> DataFrame:
+    """Current daily spend: each day's newest total."""
+    return published.groupBy("user_id", "category_name", "spend_day").agg(
+        F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
+        F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
+    )
+
+
+def _latest_alerts(published: DataFrame) -> DataFrame:
+    """Current alerts: each budget's rows from the newest batch that published it, unless it was removed."""
+    newest = Window.partitionBy("budget_id").orderBy(F.col(BATCH_COLUMN).desc())
+    latest = published.withColumn("_age", F.rank().over(newest)).where((F.col("_age") == 1) & ~F.col("removed"))
+    return latest.select(*ALERT_COLUMNS)
+
+
+_BUDGET_KEY = ["budget_id", "user_id", "category", "amount", "start_date", "end_date"]
 
 
-def refresh_alerts(
-    spark: SparkSession,
-    changed_daily: DataFrame,
-    budgets: DataFrame,
-    daily_path: str,
-    previous: DataFrame | None,
-) -> DataFrame:
-    """The full current alert table after one micro-batch, recomputing only what changed.
+def changed_alerts(changed_daily: DataFrame, budgets: DataFrame, daily: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """The alert rows that one micro-batch adds: alert columns and ``removed``.
 
     A budget is recomputed when spend of its user and category changed in this batch, or when
-    the budget itself is new or was edited since the last publication. All other budgets keep
-    their previous alert row; budgets that no longer exist drop out.
+    the budget itself is new or was edited since it was last published. Budgets that no longer
+    exist are marked as removed. All others keep the row published earlier.
     """
-    changed_keys = changed_daily.select("user_id", "category_name").distinct()
-    by_spend = rows_with_keys(
-        budgets, changed_keys.withColumnRenamed("category_name", "category"), ["user_id", "category"]
-    )
-    if previous is None:
-        affected = budgets
-    else:
-        edited = budgets.join(_unchanged(budgets, previous), "budget_id", "left_anti")
-        affected = by_spend.unionByName(edited).dropDuplicates(["budget_id"])
-    keys = affected.select("user_id", F.col("category").alias("category_name"))
-    recomputed = alerts_with_budget(affected, daily=_latest_daily(spark, daily_path, keys)).select(*ALERT_COLUMNS)
+    affected = budgets
+    if previous is not None:
+        touched = changed_daily.select("user_id", F.col("category_name").alias("category")).distinct()
+        by_spend = rows_with_keys(budgets, touched, ["user_id", "category"])
+        same = reduce(and_, (budgets[c].eqNullSafe(previous[c]) for c in _BUDGET_KEY))
+        edited = budgets.join(previous, same, "left_anti")
+        ids = by_spend.select("budget_id").unionByName(edited.select("budget_id")).distinct()
+        affected = rows_with_keys(budgets, ids, ["budget_id"])
+    # The keys are only known once this batch runs; adaptive execution broadcasts them when small.
+    keys = affected.select("user_id", F.col("category").alias("category_name")).distinct()
+    spent = _latest_daily(rows_with_keys(daily, keys, ["user_id", "category_name"]))
+    recomputed = alerts_with_budget(affected, daily=spent).select(*ALERT_COLUMNS, F.lit(False).alias("removed"))
     if previous is None:
         return recomputed
-    kept = (
-        previous.select(*ALERT_COLUMNS)
-        .join(budgets.select("budget_id"), "budget_id", "left_semi")
-        .join(affected.select("budget_id"), "budget_id", "left_anti")
-    )
-    return kept.unionByName(recomputed)
+    gone = previous.join(budgets.select("budget_id"), "budget_id", "left_anti")
+    return recomputed.unionByName(gone.select(*ALERT_COLUMNS, F.lit(True).alias("removed")))
 
 
 def start_alert_stream(
@@ -234,9 +237,9 @@ def start_alert_stream(
     The stream keeps spend per user, category and day (the grain the interval join needs) in
     its state and emits only the days that changed (update mode). Each batch appends those
     rows to a daily log under ``output_path/daily``, re-reads the budgets as they stand (so an
-    edited budget is picked up by the next batch with data), recomputes only the affected
-    budgets and writes the full current alert table under ``output_path/alerts``. Every
-    ``compact_every`` batches the daily log is compacted (see ``compact_daily_log``).
+    edited budget is picked up by the next batch with data), and appends the alerts of the
+    affected budgets to a log under ``output_path/alerts``. Both logs are compacted every
+    ``compact_every`` batches. ``current_alerts`` reads the table.
     """
     distinct = _distinct_stream(stream, ["user_id", "category_name", "amount", "expense_date"])
     day = F.to_date("expense_date")
@@ -250,40 +253,24 @@ def start_alert_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, daily_path, batch_id)
         changed = spark.read.parquet(f"{daily_path}/{BATCH_COLUMN}={batch_id}")
-        before = latest_batch(spark, alerts_path, below=batch_id)
-        previous = None if before is None else spark.read.parquet(f"{alerts_path}/{BATCH_COLUMN}={before}")
-        _write_batch(refresh_alerts(spark, changed, load_budgets(), daily_path, previous), alerts_path, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact_daily_log(spark, output_path)
+        before = _published(spark, alerts_path, below=batch_id)
+        previous = None if before is None else _latest_alerts(before)
+        _write_batch(changed_alerts(changed, load_budgets(), _published(spark, daily_path), previous), alerts_path, batch_id)
+        _compact(daily_path, batch_id, compact_every, lambda: _latest_daily(_published(spark, daily_path)))
+        _compact(
+            alerts_path,
+            batch_id,
+            compact_every,
+            lambda: _latest_alerts(_published(spark, alerts_path)).withColumn("removed", F.lit(False)),
+        )
 
     writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()
 
 
-def latest_batch(spark: SparkSession, output_path: str, below: int | None = None) -> int | None:
-    """The newest ``batch_id=N`` directory under ``output_path``, optionally below a batch id.
-
-    This lists directory names; no data is read.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            batch = int(name.split("=", 1)[1])
-            if below is None or batch < below:
-                ids.append(batch)
-    return max(ids) if ids else None
-
-
 def current_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The alert table written by the newest micro-batch."""
-    alerts_path = f"{output_path}/alerts"
-    newest = latest_batch(spark, alerts_path)
-    if newest is None:
-        raise FileNotFoundError(f"no alert batches under {alerts_path}")
-    return spark.read.parquet(f"{alerts_path}/{BATCH_COLUMN}={newest}")
+    """Every budget's alert as of the newest finished micro-batch."""
+    published = _published(spark, f"{output_path}/alerts")
+    if published is None:
+        raise FileNotFoundError(f"no alert batches under {output_path}/alerts")
+    return _latest_alerts(published)

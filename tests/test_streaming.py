@@ -41,7 +41,8 @@ def test_ingest_keeps_each_record_once_across_a_restart(spark, scratch_dir):
     assert [r.ids for r in spark.read.parquet(quarantine).collect()] == ["D"]
 
 
-def test_spend_stream_equals_batch_totals(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_spend_stream_equals_batch_totals(spark, scratch_dir, compact_every):
     source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
     deliveries = [
         [("A", "u", 10, "Food", T(2024, 1, 1)), ("B", "u", 5, "Food", T(2024, 1, 2))],
@@ -49,7 +50,7 @@ def test_spend_stream_equals_batch_totals(spark, scratch_dir):
     ]
     for rows in deliveries:
         _deliver(spark, rows, source)
-        _run(streams.start_spend_stream(streams.read_expense_stream(spark, source, 1), out, ckpt, RUN_TO_END))
+        _run(streams.start_spend_stream(streams.read_expense_stream(spark, source, 1), out, ckpt, RUN_TO_END, compact_every))
     got = {(r.user_id, r.category_name): float(r.spent) for r in streams.current_spend(spark, out).collect()}
     assert got == {("u", "Food"): 12.0, ("v", "food"): 1.0}
 
@@ -76,5 +77,28 @@ def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_d
     budgets_df(spark, [(1, "u", "Food", 80, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v2")
     current["path"] = budgets_path + "/v2"
     assert run([("C", "u", 0, "Food", T(2024, 2, 1))]) == {1: (90.0, EXCEEDED)}
-    compacted = os.path.isdir(os.path.join(out, "daily", streams.COMPACTED))
-    assert compacted == (compact_every == 1)
+    # Budget 2 appears and budget 1 is withdrawn.
+    budgets_df(spark, [(2, "u", "Food", 500, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v3")
+    current["path"] = budgets_path + "/v3"
+    assert run([("E", "w", 1, "Rent", T(2024, 1, 1))]) == {2: (90.0, UNDER_CONTROL)}
+    for log in ("daily", "alerts"):
+        assert os.path.isdir(os.path.join(out, log, streams.COMPACTED)) == (compact_every == 1)
+
+
+def test_a_micro_batch_writes_only_the_alerts_it_changed(spark, scratch_dir):
+    source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
+    budgets = budgets_df(spark, [(i, f"u{i}", "Food", 100, D(2024, 1, 1), D(2024, 1, 31)) for i in range(20)])
+    for ids, user in (("A", "u3"), ("B", "u7")):
+        _deliver(spark, [(ids, user, 95, "Food", T(2024, 1, 5))], source)
+        _run(streams.start_alert_stream(streams.read_expense_stream(spark, source, 1), lambda: budgets, out, ckpt, RUN_TO_END))
+    assert [r.budget_id for r in spark.read.parquet(f"{out}/alerts/batch_id=1").collect()] == [7]
+    messages = {r.budget_id: r.message for r in streams.current_alerts(spark, out).collect()}
+    assert messages == {i: APPROACHING if i in (3, 7) else UNDER_CONTROL for i in range(20)}
+
+
+def test_readers_pass_over_a_batch_still_being_written(spark, scratch_dir):
+    source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
+    _deliver(spark, [("A", "u", 10, "Food", T(2024, 1, 1))], source)
+    _run(streams.start_spend_stream(streams.read_expense_stream(spark, source, 1), out, ckpt, RUN_TO_END))
+    os.makedirs(os.path.join(out, "batch_id=1", "_temporary"))
+    assert [float(r.spent) for r in streams.current_spend(spark, out).collect()] == [10.0]
