@@ -260,46 +260,22 @@ def audit_constraints(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
         "length": {"ids": 1000, "user_id": 1000, "category_id": 100, "category_name": 100, "descriptions": 255},
     }
 
-    def per_row(df: DataFrame, table: str, key: str, rules) -> DataFrame:
+    def broken(df: DataFrame, table: str, key: str, rules) -> DataFrame:
+        # One pass: each key's rows are counted in all, and per rule they break.
+        counts = [(key, "PRIMARY_KEY", F.count(F.lit(1)), 2)]
+        counts += [(c, "NOT_NULL", F.count_if(F.col(c).isNull()), 1) for c in rules["not_null"]]
+        counts += [(c, "LENGTH", F.count_if(F.length(c) > n), 1) for c, n in rules["length"].items()]
         found = [
-            F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("NOT_NULL").alias("rule")))
-            for c in rules["not_null"]
-        ] + [
-            F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.lit("LENGTH").alias("rule")))
-            for c, n in rules["length"].items()
+            F.when(n >= least, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), n.alias("violations")))
+            for c, rule, n, least in counts
         ]
-        broken = F.filter(F.array(*found), lambda x: x.isNotNull())
         return (
-            df.select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("v"))
-            .groupBy("row_key", "v.column_name", "v.rule")
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(table).alias("table_name"), "row_key", "column_name", "rule", "violations")
+            df.groupBy(F.col(key).cast("string").alias("row_key"))
+            .agg(F.array_compact(F.array(*found)).alias("found"))
+            .select(F.lit(table).alias("table_name"), "row_key", F.inline("found"))
         )
 
-    def keys(df: DataFrame, table: str, key: str) -> DataFrame:
-        # Keys are nearly all unique, so rows are hash-partitioned on the key and counted after
-        # the shuffle instead of building a map-side partial count as large as the input.
-        return (
-            df.select(F.col(key).cast("string").alias("row_key"))
-            .repartition("row_key")
-            .groupBy("row_key")
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .where(F.col("violations") >= 2)
-            .select(
-                F.lit(table).alias("table_name"),
-                "row_key",
-                F.lit(key).alias("column_name"),
-                F.lit("PRIMARY_KEY").alias("rule"),
-                "violations",
-            )
-        )
-
-    return (
-        keys(budgets, "budgets", "budget_id")
-        .unionByName(per_row(budgets, "budgets", "budget_id", budget_rules))
-        .unionByName(keys(expenses, "expenses", "ids"))
-        .unionByName(per_row(expenses, "expenses", "ids", expense_rules))
-    )
+    return broken(budgets, "budgets", "budget_id", budget_rules).unionByName(broken(expenses, "expenses", "ids", expense_rules))
 
 
 # Reference SQL for the validation operators.
