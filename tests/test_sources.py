@@ -103,6 +103,24 @@ def test_jdbc_round_trip(spark):
     assert jdbc.read_budgets_jdbc(spark, url, "BUDGETS").count() == 2 * budgets.count()
 
 
+def test_jdbc_ranges_hold_equally_many_rows(spark):
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true"
+    ids = [101, *range(5_000_000_000, 5_000_000_099)]  # one imported id lies far below the others
+    budgets = budgets_df(spark, [(i, "u", "Rent", 5, D(2024, 1, 1), D(2024, 1, 2)) for i in ids])
+    jdbc.append_budgets_jdbc(budgets, url, "BUDGETS", staging_table="BUDGETS_LOAD")
+    read = jdbc.read_budgets_jdbc(spark, url, "BUDGETS", num_partitions=4)
+    sizes = read.groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in sizes] == [25] * 4
+
+
+def test_jdbc_timeouts_are_sixty_seconds_in_each_databases_units():
+    postgres = jdbc.connection_options("jdbc:postgresql://db/budgets")
+    mysql = jdbc.connection_options("jdbc:mysql://db/budgets", {"user": "reader"})
+    assert (postgres["connectTimeout"], postgres["socketTimeout"], postgres["fetchsize"]) == ("60", "60", "500")
+    assert (mysql["connectTimeout"], mysql["socketTimeout"], mysql["user"]) == ("60000", "60000", "reader")
+    assert jdbc.connection_options("jdbc:oracle:thin:@db")["oracle.jdbc.ReadTimeout"] == "60000"
+
+
 def test_jdbc_user_filter_runs_in_the_database(spark):
     url = f"jdbc:derby:memory:q{uuid.uuid4().hex};create=true"
     # Made-up user ids, one holding quotes, to show values are never spliced into SQL text.
