@@ -73,10 +73,12 @@ def write_snapshot(df: DataFrame, target: str | None = None, name: str = "budget
     must not be a path the DataFrame reads from.
     """
     spark = df.sparkSession
-    target = target or new_location(spark, name)
-    refuse_overwrite(df, target)
-    if path_exists(spark, target):
-        raise InvalidDataError(f"refusing to write {target}: it already exists")
+    if target is None:
+        target = new_location(spark, name)  # nothing can be read from there yet
+    else:
+        refuse_overwrite(df, target)
+        if path_exists(spark, target):
+            raise InvalidDataError(f"refusing to write {target}: it already exists")
     df.write.mode("errorifexists").parquet(target)
     return target
 

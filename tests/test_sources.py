@@ -38,6 +38,23 @@ def test_csv_columns_bind_by_header_name(spark, scratch_dir):
         "b/two.csv", "1002", "300", None, "SMS")
 
 
+def test_large_files_can_be_split_among_tasks(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"large-{uuid.uuid4().hex}")
+    for name, columns in (("a", BUDGET_COLUMNS), ("b", BUDGET_COLUMNS[::-1])):
+        values = ({"budget_id": str(i), "user_id": f"{name}{i}", "comments": "x" * (i % 50)} for i in range(3000))
+        _write(f"{root}/{name}.csv", "\n".join([",".join(columns), *(",".join(v.get(c, "1") for c in columns) for v in values)]))
+    whole = read_budget_csv(spark, root)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = read_budget_csv(spark, root, multi_line=False)
+        rows = split.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(rows, key=str) == sorted(whole.collect(), key=str)
+    assert {(r.source_file, r.line_no) for r in rows if r.budget_id == "2999"} == {("a.csv", 3001), ("b.csv", 3001)}
+
+
 def test_csv_errors(spark, scratch_dir):
     with pytest.raises(InvalidDataError):
         read_budget_csv(spark, os.path.join(scratch_dir, "does-not-exist"))
