@@ -1,17 +1,19 @@
 """Quality rules whose cutoffs carry a guarantee.
 
-Each rule rejects documents in which some measure is too high. Its cutoff is the strictest one
-that labelled documents show to be safe: in every stratum, an exact binomial test must rule
-out that the rule rejects more than its share of ``max_loss``, the part of good documents that
-all rules together may lose. Cutoffs are tested from
-the mildest to the strictest and testing stops at the first failure, so testing many cutoffs
-costs nothing; the error budget is shared among rules and strata (Bonferroni). A stratum with
-too few labels proves nothing, and there the rule rejects nothing.
+Each rule rejects documents in which some measure is too high. The cutoffs are the strictest ones
+that labelled documents show to be safe: in every stratum, an exact binomial test must rule out
+that all rules together reject more than ``max_loss`` of the good documents. The cutoffs of all
+measures form one sequence from mild to strict. Each is tested together with those accepted before
+it, and testing many costs nothing as long as none fails. A failure stops its measure only; the
+others go on with a smaller error. A stratum with too few labels proves nothing, and there the
+rules reject nothing: one stratum alone needs about 310 good documents, four need about 450 each.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from math import exp, lgamma, log, log1p
 
 import numpy as np
@@ -35,6 +37,8 @@ MEASURES = {
     "marks_per_word": "try_divide(n_marks, n_words)",
 }
 CUTOFFS = (2.0, 1.5, 1.0, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06, 0.05)
+#: The order of testing: symbols first, as they tell junk from prose best, then the other measures side by side.
+SEQUENCE = sorted(((name, c) for c in CUTOFFS for name in MEASURES), key=lambda step: step[0] != "symbols_per_word")
 MAX_LOSS = 0.01
 ERROR = 0.05
 
@@ -94,26 +98,58 @@ def at_most(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
+def proven_cutoffs(exceeded: dict[str, np.ndarray], times: np.ndarray, max_loss: float, error: float) -> dict[str, float]:
+    """The strictest cutoff per measure such that all together are proven to lose at most ``max_loss``.
+
+    ``exceeded`` has, per measure, the mildest cutoff that good documents exceed (0: none), and
+    ``times`` how many documents are alike in that. A first pass stops each measure at an equal part
+    of the loss, so that none takes the room of the others; a second pass gives out what is left.
+
+    What is tested after a stop depends on where it happened, which is one of ``places``. Dividing
+    the error by ten times as many keeps the sum over all places, and over any number of stops,
+    below 10/9 of the first error.
+    """
+    error *= 0.9
+    places = 2 * len(SEQUENCE)
+    n = int(times.sum())
+    cutoffs: dict[str, float] = {}
+    rejected = np.zeros(len(times), bool)
+    for part in (max_loss / len(MEASURES), max_loss):
+        stopped: set[str] = set()
+        for name, cutoff in SEQUENCE:
+            if name in stopped or cutoff >= cutoffs.get(name, np.inf):
+                continue
+            alone = exceeded[name] >= cutoff
+            if times[alone].sum() <= part * n and at_most(int(times[rejected | alone].sum()), n, max_loss) <= error:
+                cutoffs[name], rejected = cutoff, rejected | alone
+            else:
+                stopped.add(name)
+                error /= 10 * places
+    return cutoffs
+
+
 def safe_cutoffs(
     measured: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = MAX_LOSS, error: float = ERROR
 ) -> dict[str, dict[str | None, float]]:
     """For each measure and stratum the strictest proven cutoff.
 
     ``measured`` has doc_id, the stratum column and the counts; ``labels`` has doc_id and quality
-    (1: good). Only counts per stratum reach the driver.
+    (1: good). Only counts per stratum and cutoffs exceeded reach the driver. The error is shared
+    among the strata that have enough labels to prove anything with their share.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    over = [F.count_if(F.expr(m) > c).alias(f"{name}>{c}") for name, m in MEASURES.items() for c in CUTOFFS]
-    rows = measured.where(~base_failed()).join(good, "doc_id", "left_semi").groupBy(stratum).agg(F.count("*").alias("good"), *over).collect()
-    budget = error / max(1, len(MEASURES) * len(rows))
-    loss = max_loss / len(MEASURES)
-    found: dict[str, dict[str | None, float]] = {name: {} for name in MEASURES}
+    exceeded = [F.coalesce(*[F.when(F.expr(m) > c, F.lit(c)) for c in CUTOFFS], F.lit(0.0)).alias(name) for name, m in MEASURES.items()]
+    rows = measured.where(~base_failed()).join(good, "doc_id", "left_semi").groupBy(stratum, *exceeded).agg(F.count("*").alias("good")).collect()
+    strata = defaultdict(list)
     for row in rows:
-        for name in MEASURES:
-            for c in CUTOFFS:
-                if at_most(row[f"{name}>{c}"], row["good"], loss) > budget:
-                    break
-                found[name][row[stratum]] = c
+        strata[row[stratum]].append(row)
+    least_error = [(1 - max_loss) ** sum(row["good"] for row in alike) for alike in strata.values()]
+    shares = next(n for n in count(1) if sum(least <= 0.9 * error / n for least in least_error) <= n)
+    found: dict[str, dict[str | None, float]] = {name: {} for name in MEASURES}
+    for value, alike in strata.items():
+        columns = {name: np.array([row[name] for row in alike]) for name in MEASURES}
+        for name, cutoff in proven_cutoffs(columns, np.array([row["good"] for row in alike]), max_loss, error / shares).items():
+            found[name][value] = cutoff
     return found
 
 

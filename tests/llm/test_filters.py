@@ -148,6 +148,22 @@ def test_cutoffs_spare_good_documents_and_need_enough_labels(spark):
     assert judged[3001]["kept"] and not judged[3001]["base_failed"]  # nothing proves a cutoff, so none applies
 
 
+def test_four_languages_with_450_good_documents_each_reject_junk(spark):
+    good = [prose(i, 40) for i in range(1800)]
+    junk = ["# ".join(prose(i, 40).split()) for i in range(8)]
+    language = F.element_at(F.array(*map(F.lit, ("de", "en", "es", "fr"))), (F.col("doc_id") % 4 + 1).cast("int"))
+    docs = docs_df(spark, good + junk).withColumn("lang", language)
+    labels = spark.createDataFrame([(i, int(i < 1800)) for i in range(1808)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.good_documents(docs, labels).collect()} == set(range(1800))
+
+
+def test_a_measure_common_in_good_documents_does_not_hold_up_the_others():
+    times = np.array([9000, 1000])
+    exceeded = {name: np.array([0.0, 0.3 if name == "symbols_per_word" else 0.0]) for name in quality.MEASURES}
+    cutoffs = quality.proven_cutoffs(exceeded, times, 0.01, 0.05)
+    assert cutoffs == {name: 0.35 if name == "symbols_per_word" else 0.05 for name in quality.MEASURES}
+
+
 def test_url_parts_and_rules(spark):
     pages = [
         (1, "https://A.Example.org/es/1?x#y", ""), (2, "http://example.org/en/12", None), (3, "x.com/fr/", ""), (4, None, None),
