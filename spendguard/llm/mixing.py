@@ -1,7 +1,7 @@
 """Mixing sources to target weights, measured in words.
 
 Every document gets a random key from a hash. Within a source, documents are ordered by that
-key and taken until the source's budget is reached exactly; a budget above the source's size
+key and taken until the source's budget is reached; a budget above the source's size
 repeats the whole source first. The order is never materialised: word counts are summed per
 key range, prefix sums over the ranges find the range in which a budget runs out, and only that
 range is sorted. A source is therefore described by one row (its cut), however large it is.
@@ -23,14 +23,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its n-th word, for texts with more words than that."""
-    spaces = r"[\x20\x09-\x0D]+"
-    body = F.regexp_replace(text, "^" + spaces, "")
-    rest = F.element_at(F.split(body, spaces, n.cast("int") + 1), -1)
-    return F.regexp_replace(F.left(body, F.length(body) - F.length(rest)), spaces + "$", "")
-
-
 def mixing_key(doc_id: Column, text: Column, seed: int) -> Column:
     return F.xxhash64(doc_id, text, F.lit(seed))
 
@@ -143,29 +135,21 @@ def mix_plan(docs: DataFrame, *, seed: int = 42, **targets) -> DataFrame:
 def mixed_documents(docs: DataFrame, *, seed: int = 42, **targets) -> DataFrame:
     """The mix itself, with the columns of ``docs``: rows repeat as often as the mix takes them.
 
-    At most one document per source, the one at the cut, has its last copy shortened to the
-    words that fit the budget. Documents without words cost nothing and are kept once.
+    Documents stay whole. Where a source's budget runs out within a document, its last copy is
+    kept if at least half of it fits, so a source misses its budget by at most half a document
+    (repeated rows are kept or left out together). Documents without words cost nothing and are
+    kept once.
     """
     cuts = mixing_cuts(stored(_sized(docs, seed), "mix-sizes"), **targets)
-    columns = [F.col(f"row.{c}").alias(c) for c in docs.columns]
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         docs["source"],
         word_count(docs["text"]).alias("size"),
         mixing_key(docs["doc_id"], docs["text"], seed).alias("key"),
     )
-    planned = _with_cuts(rows, cuts).withColumn(
-        "copies",
-        F.when(F.col("size") == 0, F.array(F.lit(0).cast("long"))).otherwise(
-            F.concat(
-                F.array_repeat(F.col("size"), F.col("repeats").cast("int")),
-                F.when(F.col("partial") > 0, F.array("partial")).otherwise(F.array().cast("array<bigint>")),
-            )
-        ),
-    )
-    whole = planned.select("row", "size", F.explode("copies").alias("words"))
-    text = F.when(F.col("words") < F.col("size"), first_words(F.col("row.text"), F.col("words"))).otherwise(F.col("row.text"))
-    return whole.select(*[text.alias("text") if c == "text" else col for c, col in zip(docs.columns, columns)])
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("repeats") + (2 * F.col("partial") >= F.col("size")).cast("int"))
+    planned = _with_cuts(rows, cuts).select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+    return planned.select("row.*")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

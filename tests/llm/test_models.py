@@ -161,8 +161,15 @@ def test_the_mix_takes_each_source_to_its_target_exactly(spark):
 
     mix = mixing.mixed_documents(docs)
     assert mix.columns == docs.columns
-    words = {r["source"]: r["n"] for r in mix.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
-    assert words == dict(taken)
+    expected, missed = Counter(), Counter()
+    for doc_id, text, source in texts:
+        n = rows[doc_id]["size"]
+        copies = (2 * again[doc_id] + n) // (2 * n) if n else 1
+        expected[doc_id, text, source] = copies
+        missed[source] += copies * n - again[doc_id]
+        assert 2 * abs(missed[source]) <= max(rows[i]["size"] for i, _, s in texts if s == source)
+    assert Counter((r["doc_id"], r["text"], r["source"]) for r in mix.collect()) == +expected
+    assert any(0 < again[i] % rows[i]["size"] for i in again if rows[i]["size"])  # some budget ends within a document
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
