@@ -2,7 +2,8 @@
 
 An item cut into one piece more than the edits allowed has at least one piece left untouched by
 any such alteration. All pieces are searched for at once (Aho-Corasick), and only around a piece
-that occurs is the item compared with the text, by Myers' bit-parallel edit distance.
+that occurs is the item compared with the text, by Myers' bit-parallel edit distance. Short items
+resemble too much ordinary text for that: they must occur unaltered, and as whole words.
 
 The benchmark is the query set. It is sent to the tasks in blocks of bounded size, and every
 block is matched against all documents.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05  # edits allowed per character of an item
-LEAST_LENGTH = 30  # shorter items are too unspecific to search for
+SHORT = 30  # items of fewer characters must occur exactly
 BLOCK_CHARS = 1_000_000
 
 
@@ -28,6 +29,15 @@ def plain(text: str | None) -> str:
     return b" ".join(text.lower().encode("utf-8", "replace").split()).decode() if text else ""
 
 
+def edits_allowed(item: str, error_rate: float) -> int:
+    return int(len(item) * error_rate) if len(item) >= SHORT else 0
+
+
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether no letters or digits directly continue those at either end of the part."""
+    inside = start > 0 and text[start - 1 : start + 1].isalnum()
+    return not inside and (stop == len(text) or not text[stop - 1 : stop + 1].isalnum())
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """The item in edits + 1 pieces of near-equal length, each with its place."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -59,7 +69,7 @@ def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[st
     """A function from a text to the items in it: item_id, number of the first word, edits."""
     search = ahocorasick.Automaton()
     for number, (_, item) in enumerate(items):
-        for place, piece in pieces(item, int(len(item) * error_rate)):
+        for place, piece in pieces(item, edits_allowed(item, error_rate)):
             search.add_word(piece, (*search.get(piece, ()), (number, place + len(piece))))
     if len(search):
         search.make_automaton()
@@ -73,11 +83,13 @@ def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[st
         for end, hits in search.iter(written):
             for number, piece_end in hits:
                 item = items[number][1]
-                edits = int(len(item) * error_rate)
+                edits = edits_allowed(item, error_rate)
                 start = end + 1 - piece_end
                 if (number, start) in tried or found.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
+                if len(item) < SHORT and not whole_words(written, start, end + 1):
+                    continue
                 if start >= 0 and written.startswith(item, start):
                     found[number] = (0, start)
                     continue
@@ -97,7 +109,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
     n = 1 + int(total) // block_chars
     for block in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).distinct().orderBy("item_id", "text").collect()
-        yield [(r["item_id"], t) for r in rows if len(t := plain(r["text"])) >= LEAST_LENGTH]
+        yield [(r["item_id"], t) for r in rows if (t := plain(r["text"]))]
 
 
 def find_benchmark_items(
@@ -106,8 +118,8 @@ def find_benchmark_items(
     """Every document and benchmark item it contains: doc_id, item_id, first_word and edits.
 
     Case and spacing do not count as edits. An item that occurs several times in a document is
-    listed once, where it is closest. Null and empty texts and items match nothing, nor do items
-    under ``LEAST_LENGTH`` characters. Repeated rows are listed repeatedly.
+    listed once, where it is closest. Items under ``SHORT`` characters are found only unaltered and
+    as whole words. Null and empty texts and items match nothing. Repeated rows are listed repeatedly.
     """
     parts = []
     for items in _blocks(benchmark, block_chars):

@@ -121,6 +121,16 @@ def test_benchmark_items_are_found_with_as_many_edits_as_allowed(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
 
 
+def test_short_benchmark_items_are_found_exactly_and_as_whole_words(spark):
+    texts = ["They asked: \"Who  wrote Emma?\" Then", "who wrote emmas? who wrote emm?", "in 1815", "in 18150, within 1815", "within 1815 or in\n1815."]
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "in 1815"), (3, " "), (4, "name the longest river there")], "item_id long, text string")
+    docs = docs_df(spark, [*texts, "name the longest river thera", *ODD])
+    found = decontamination.find_benchmark_items(docs, benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 2, 0), (2, 2, 0, 0), (4, 2, 3, 0)}
+    kept = {r["doc_id"] for r in decontamination.without_benchmark_items(docs, benchmark).collect()}
+    assert kept == set(range(6 + len(ODD))) - {0, 2, 4}
+
+
 def test_text_statistics():
     text = "a b c d e a b c d e x#\n\nsame line\n \nsame line\nHI! &"
     n, chars, symbols, duplicates, repeated, lines, capitals, marks = quality.text_stats(text)
