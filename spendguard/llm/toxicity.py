@@ -28,7 +28,8 @@ from spendguard.llm.features import (
     text_scorer,
 )
 
-#: Names of groups; within a line each may stand for the next.
+#: Names of groups in English, German, French and Spanish; within a line each may stand for the next.
+#: A word that two languages share stands in one line only.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -43,6 +44,44 @@ IDENTITY_TERMS = (
     ("disabled", "able-bodied"),
     ("blind", "deaf"),
     ("old", "young"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("schwule", "lesbische", "heterosexuelle"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwarzen", "weißen", "asiatischen"),
+    ("afrikaner", "europäer", "asiaten", "amerikaner"),
+    ("einwanderer", "einheimische"),
+    ("behinderte", "nichtbehinderte"),
+    ("blinde", "gehörlose"),
+    ("alte", "junge"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("homosexuels", "hétérosexuels", "bisexuels"),
+    ("transgenre", "cisgenre"),
+    ("noirs", "blancs"),
+    ("africains", "européens", "asiatiques", "américains"),
+    ("immigrés", "natifs"),
+    ("handicapés", "valides"),
+    ("aveugles", "sourds"),
+    ("vieux", "jeunes"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("chicas", "chicos"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("homosexuales", "heterosexuales", "bisexuales"),
+    ("transgénero", "cisgénero"),
+    ("negros", "blancos"),
+    ("africanos", "europeos", "asiáticos", "americanos"),
+    ("inmigrantes", "nativos"),
+    ("ciegos", "sordos"),
+    ("viejos", "jóvenes"),
 )
 FAIRNESS = 10.0  # weight of the score change that exchanging groups causes
 THRESHOLD = 0.3
@@ -54,10 +93,10 @@ def with_groups_exchanged(text: str) -> str:
 
     def other(found: re.Match) -> str:
         word = found[0]
-        new = following[word.lower()]
+        new = following.get(word.lower(), word)
         return new.upper() if word.isupper() else new.capitalize() if word[0].isupper() else new
 
-    return re.sub(r"\b(" + "|".join(sorted(following, key=len, reverse=True)) + r")\b", other, text, flags=re.I | re.A)
+    return re.sub(r"\b(" + "|".join(sorted(following, key=len, reverse=True)) + r")\b", other, text, flags=re.I)
 
 
 def fit(sample: Sample, fairness: float = FAIRNESS) -> tuple[np.ndarray, float]:

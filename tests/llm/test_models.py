@@ -125,6 +125,16 @@ def _best_by_trying_all(model, shapes):
     return list(max(product(range(len(model.labels)), repeat=len(shapes)), key=score)) if shapes else []
 
 
+def test_groups_are_exchanged_in_four_languages():
+    words = [word for line in toxicity.IDENTITY_TERMS for word in line]
+    assert len(words) == len(set(words))
+    for text, exchanged in (
+        ("Women and MEN, womens", "Men and WOMEN, womens"), ("Die Frauen, MÄNNER und Juden", "Die Männer, FRAUEN und Buddhisten"),
+        ("les athées, éhommes", "les chrétiens, éhommes"), ("Jóvenes musulmanes", "Viejos judíos"), ("girlſ", "girlſ"),
+    ):
+        assert toxicity.with_groups_exchanged(text) == exchanged
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
