@@ -14,8 +14,10 @@ open at its end are few against those it fills.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -34,37 +36,57 @@ TASK_TOKENS = 1 << 25
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
-class WordTokens(dict):
-    """Token ids of single words, as little-endian 32-bit integers, worked out once per word.
+#: Parts of a lower-cased word whose ids don't depend on what stands around them. The vocabulary keeps
+#: runs of letters, single digits and runs of other characters apart, so a word may be cut around digits
+#: and after a letter that no accent follows. Other words stay whole.
+PARTS = re.compile(rb"[0-9]|[^a-z0-9]*+(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])*+(?![\x80-\xff])|.+", re.DOTALL)
 
-    The vocabulary drops white space and never joins tokens across it, so a text's ids are those of
-    its words one after another. The memory is emptied when it holds too many words.
+
+class WordTokens:
+    """Token ids of words, as little-endian 32-bit integers, worked out once per word.
+
+    The vocabulary ignores case and white space and never joins tokens across ``PARTS``, so a text's
+    ids are those of its words' parts one after another. The memory is emptied when it grows too large.
     """
 
-    MOST_WORDS = 500_000
-    LONGEST = 64  # longer words seldom come back
+    MOST_BYTES = 250_000_000
+    TOGETHER = 200  # texts whose new words are looked up in one go
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encoded(word.decode())
-        if len(word) <= self.LONGEST:
-            if len(self) >= self.MOST_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if any(s in text for s in self.special):  # may stand inside or across words
-            return self.encoded(text)
-        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        self.bytes = 0
+        (self.mark,) = self._ids("0")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        if self.bytes > self.MOST_BYTES:
+            self.words, self.parts, self.bytes = {}, {}, 0
+        cut = {word: PARTS.findall(word) for word in words if word not in self.words}
+        parts = [p for p in set().union(*cut.values()) if p not in self.parts]
+        plain = [p for p in parts if b"0" not in p]
+        ids = self._ids(" 0 ".join([*map(bytes.decode, plain), ""]))  # a zero is a token of its own and ends each part
+        ends = 4 * np.flatnonzero(ids == self.mark)
+        ids = ids.tobytes()
+        new = dict(zip(plain, (ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist()))))
+        new.update((p, self._ids(p.decode()).tobytes()) for p in parts if b"0" in p)
+        self.parts.update(new)
+        self.words.update((word, b"".join(map(self.parts.__getitem__, own))) for word, own in cut.items())
+        self.bytes += sum(200 + 5 * len(x) for x in (*cut, *new))
+
+    def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for some in batched(texts, self.TOGETHER):
+            lowered = [(t or "").encode("utf-8", "replace").lower() for t in some]
+            whole = [any(s in t for s in self.special) for t in lowered]  # may stand inside or across words
+            words = [[] if w else t.split() for t, w in zip(lowered, whole)]
+            self._learn(set().union(*words))
+            for text, w, own in zip(some, whole, words):
+                yield self._ids(text).tobytes() if w else b"".join(map(self.words.__getitem__, own))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -83,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = WordTokens(shared.value)
         for batch in texts:
-            whole = [words.of(text) + end for text in batch]
+            whole = [ids + end for ids in words.of(batch)]
             yield pd.Series([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in whole], dtype=object)
 
     cut = docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "ids"))
