@@ -13,6 +13,7 @@ open at its end are few against those it fills.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import defaultdict
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from spendguard.llm.storage import stored
 
@@ -36,57 +38,62 @@ TASK_TOKENS = 1 << 25
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
-#: Parts of a lower-cased word whose ids don't depend on what stands around them. The vocabulary keeps
-#: runs of letters, single digits and runs of other characters apart, so a word may be cut around digits
-#: and after a letter that no accent follows. Other words stay whole.
-PARTS = re.compile(rb"[0-9]|[^a-z0-9]*+(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])*+(?![\x80-\xff])|.+", re.DOTALL)
+_LETTER = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
+#: Parts of a text, ASCII letters lower-cased, whose ids don't depend on what stands around them. The
+#: vocabulary keeps runs of letters, single digits and runs of other characters apart, so a text may be cut
+#: around digits and after a letter that no accent follows. Other words stay whole.
+PARTS = re.compile(rb"(?=\S)(?:[0-9]|[^a-z0-9\s]*+" + _LETTER + rb"*+(?![\x80-\xff])|\S+)")
+WORD_END = "</w>"
 
 
-class WordTokens:
-    """Token ids of words, as little-endian 32-bit integers, worked out once per word.
+class PartTokens:
+    """Token ids of parts of texts, as little-endian 32-bit integers, worked out once per part.
 
     The vocabulary ignores case and white space and never joins tokens across ``PARTS``, so a text's
-    ids are those of its words' parts one after another. The memory is emptied when it grows too large.
+    ids are those of its parts one after another. The memory is emptied when it grows too large.
     """
 
-    MOST_BYTES = 250_000_000
-    TOGETHER = 200  # texts whose new words are looked up in one go
+    MOST_BYTES = 200_000_000
+    TOGETHER = 200  # texts whose new parts are looked up in one go
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        # Letters alone need no other preparation than lower case.
+        self.for_letters = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}))
+        self.for_letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.known: dict[bytes, bytes] = {}
         self.bytes = 0
-        (self.mark,) = self._ids("0")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, parts: set[bytes]) -> None:
         if self.bytes > self.MOST_BYTES:
-            self.words, self.parts, self.bytes = {}, {}, 0
-        cut = {word: PARTS.findall(word) for word in words if word not in self.words}
-        parts = [p for p in set().union(*cut.values()) if p not in self.parts]
-        plain = [p for p in parts if b"0" not in p]
-        ids = self._ids(" 0 ".join([*map(bytes.decode, plain), ""]))  # a zero is a token of its own and ends each part
-        ends = 4 * np.flatnonzero(ids == self.mark)
+            self.known, self.bytes = {}, 0
+        new = [p for p in parts if p not in self.known]
+        letters = [p for p in new if p.isalpha() or re.fullmatch(_LETTER + rb"+", p)]
+        ids = self._ids(self.for_letters, b" ".join(letters).decode().lower())
+        ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()  # every run of letters ends with such a token
         ids = ids.tobytes()
-        new = dict(zip(plain, (ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist()))))
-        new.update((p, self._ids(p.decode()).tobytes()) for p in parts if b"0" in p)
-        self.parts.update(new)
-        self.words.update((word, b"".join(map(self.parts.__getitem__, own))) for word, own in cut.items())
-        self.bytes += sum(200 + 5 * len(x) for x in (*cut, *new))
+        self.known.update(zip(letters, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for part in new:
+            if part not in self.known:
+                self.known[part] = self._ids(self.tokenizer, part.decode()).tobytes()
+        self.bytes += 200 * len(new) + 5 * sum(map(len, new))
 
     def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text."""
         for some in batched(texts, self.TOGETHER):
             lowered = [(t or "").encode("utf-8", "replace").lower() for t in some]
-            whole = [any(s in t for s in self.special) for t in lowered]  # may stand inside or across words
-            words = [[] if w else t.split() for t, w in zip(lowered, whole)]
-            self._learn(set().union(*words))
-            for text, w, own in zip(some, whole, words):
-                yield self._ids(text).tobytes() if w else b"".join(map(self.words.__getitem__, own))
+            whole = [any(s in t for s in self.special) for t in lowered]  # may stand inside or across parts
+            parts = [[] if w else PARTS.findall(t) for t, w in zip(lowered, whole)]
+            self._learn(set().union(*parts))
+            for text, w, own in zip(some, whole, parts):
+                yield self._ids(self.tokenizer, text).tobytes() if w else b"".join(map(self.known.__getitem__, own))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -103,9 +110,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordTokens(shared.value)
+        parts = PartTokens(shared.value)
         for batch in texts:
-            whole = [ids + end for ids in words.of(batch)]
+            whole = [ids + end for ids in parts.of(batch)]
             yield pd.Series([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in whole], dtype=object)
 
     cut = docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "ids"))

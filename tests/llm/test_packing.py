@@ -36,11 +36,11 @@ def whole_ids(text):
     return [*vocabulary().encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def test_words_give_the_ids_of_the_whole_text():
+def test_parts_give_the_ids_of_the_whole_text():
     with open(VOCABULARY, encoding="utf-8") as file:
-        tokens = packing.WordTokens(file.read())
+        tokens = packing.PartTokens(file.read())
     chance = random.Random(5)
-    signs = [*"aAzEé\u00c9\u0301\u0338\u00d7\u0130\u03a3\u5317\u2014\u00bd019'.,!=<|>- \n\t\u00a0\u2003\x1c", "'s", "'LL", "e\u0301", "<|endoftext|>", "<|EndOfText|>"]
+    signs = [*"aAzEéßÿ\u00aa\u00c9\u0301\u0338\u00d7\u0130\u03a3\u5317\u2014\u00bd019'.,!=<|>- \n\t\u00a0\u2003\x1c", "'s", "'LL", "e\u0301", "<|endoftext|>", "<|EndOfText|>"]
     texts = ["".join(chance.choices(signs, k=chance.randrange(14))) for _ in range(20_000)]
     tokens.MOST_BYTES = 10_000
     for text, ids in zip(texts, tokens.of(texts), strict=True):
