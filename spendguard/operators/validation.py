@@ -93,7 +93,8 @@ def message_for(code, messages=MESSAGES) -> Column:
     return F.element_at(mapping, code if isinstance(code, Column) else F.col(code))
 
 
-def _parsed(requests: DataFrame) -> DataFrame:
+def parsed_requests(requests: DataFrame) -> DataFrame:
+    """Requests with their id, amount and dates as values; null where the text is no such value."""
     return requests.select(
         "*",
         parse_budget_id("budget_id").alias("_id"),
@@ -151,7 +152,7 @@ def known_users(budgets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _with_facts(requests: DataFrame, budgets: DataFrame, users: bool) -> DataFrame:
-    parsed = _parsed(requests)
+    parsed = parsed_requests(requests)
     out = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     if users:
         known = known_users(budgets, requests)
@@ -222,7 +223,7 @@ def validate_edits(edits: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def budget_id_exists(creates: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per create request: is its (parsed) id already a budget? Never null."""
-    parsed = _parsed(creates)
+    parsed = parsed_requests(creates)
     facts = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     return facts.select(
         "request_id", F.col("_id").alias("budget_id"), F.coalesce(F.col("_exists"), F.lit(False)).alias("taken")
@@ -239,7 +240,7 @@ def user_exists(edits: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def budget_ownership(edits: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per edit request: does the named budget belong to the named user? Never null."""
-    parsed = _parsed(edits)
+    parsed = parsed_requests(edits)
     facts = parsed.join(_budget_facts(budgets, parsed), "_id", "left")
     owned = F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False))
     return facts.select("request_id", F.col("_id").alias("budget_id"), "user_id", owned.alias("owned"))

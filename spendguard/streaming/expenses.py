@@ -1,13 +1,11 @@
 """Structured Streaming over the expense feed.
 
-Three continuous jobs:
+Two continuous jobs:
 
 * ``start_expense_ingest`` keeps a table holding each expense once. Records with a missing
   required value go to a quarantine table instead.
 * ``start_spend_stream`` keeps all-time spend per user and category, publishing the groups
   that changed after each micro-batch.
-* ``start_alert_stream`` keeps every budget's in-period spend and alert message current,
-  recomputing after each micro-batch only the budgets whose spend or values changed.
 
 Re-delivered records are dropped by a streaming de-duplication on ``ids``. No watermark is
 used: the service counts a record however late it arrives, so the de-duplication state keeps
@@ -19,20 +17,12 @@ the micro-batch id, so a batch replayed after a failure finds its committed outp
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendguard.functions.parsing import day_start
-from spendguard.operators.alerts import ALERT_COLUMNS, alerts_with_budget
-from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import EXPENSE_REQUIRED, EXPENSES, TOTAL
-
-BATCH_COLUMN = "batch_id"
+from spendguard.streaming import logs
 
 
 def read_expense_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,7 +44,7 @@ def _has_required(stream: DataFrame):
     return cond
 
 
-def _trigger(writer, trigger: dict | None):
+def with_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
@@ -81,28 +71,11 @@ def start_expense_ingest(
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .outputMode("append")
         )
-        queries.append(_trigger(writer, trigger).start())
+        queries.append(with_trigger(writer, trigger).start())
     return queries
 
 
-def _committed(spark: SparkSession, directory: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{directory}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's output under ``batch_id=N``.
-
-    A micro-batch replayed after a failure produces the same output, so a directory that was
-    already committed is kept as it is; only an incomplete attempt of the same batch is replaced.
-    """
-    target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    if not _committed(df.sparkSession, target):
-        df.write.mode("overwrite").parquet(target)
-
-
-def _distinct_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
+def distinct_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
     return stream.select("ids", *columns).dropDuplicates(["ids"])
 
 
@@ -115,162 +88,23 @@ def start_spend_stream(
 ) -> StreamingQuery:
     """Starts all-time spend per (user_id, category_name); each batch publishes its changed groups."""
     totals = (
-        _distinct_stream(stream, ["user_id", "category_name", "amount"])
+        distinct_stream(stream, ["user_id", "category_name", "amount"])
         .groupBy("user_id", "category_name")
         .agg(F.sum("amount").cast(TOTAL).alias("spent"))
     )
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output_path, batch_id)
-        _compact(output_path, batch_id, compact_every, lambda: current_spend(spark, output_path))
+        logs.write_batch(batch, output_path, batch_id)
+        logs.compact(output_path, batch_id, compact_every, lambda: current_spend(spark, output_path))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, trigger).start()
-
-
-COMPACTED = "compacted"
-
-
-def _batches(spark: SparkSession, path: str, above: int = -1, below: int | None = None) -> list[int]:
-    """The committed ``batch_id=N`` directories under ``path`` with above < N < below, ascending.
-
-    This lists names; no data is read. A batch still being written has no commit mark yet.
-    """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    found = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COLUMN}="))
-    return [n for n in found if n > above and (below is None or n < below) and _committed(spark, f"{path}/{BATCH_COLUMN}={n}")]
-
-
-def _published(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """Rows that the batches under ``path`` published, each with its ``batch_id``; None before the first.
-
-    Only the newest compaction and the batches after it are read, so reading does not grow with
-    the stream's history.
-    """
-    base = max(_batches(spark, f"{path}/{COMPACTED}", below=below), default=-1)
-    found = [f"{path}/{BATCH_COLUMN}={n}" for n in _batches(spark, path, base, below)]
-    if base >= 0:
-        found.append(f"{path}/{COMPACTED}/{BATCH_COLUMN}={base}")
-    if not found:
-        return None
-    batch = F.regexp_extract(F.col("_metadata.file_path"), rf".*{BATCH_COLUMN}=([0-9]+)/", 1).cast("bigint")
-    return spark.read.parquet(*found).withColumn(BATCH_COLUMN, batch)
-
-
-def _compact(path: str, batch_id: int, every: int, current: Callable[[], DataFrame]) -> None:
-    """After every ``every``-th batch, stores the current rows in one piece for later reads to start from.
-
-    Nothing is deleted. Batches that a compaction covers are no longer read and may be removed
-    by the usual retention rules.
-    """
-    if every and batch_id % every == every - 1:
-        _write_batch(current(), f"{path}/{COMPACTED}", batch_id)
+    return with_trigger(writer, trigger).start()
 
 
 def current_spend(spark: SparkSession, output_path: str) -> DataFrame:
     """The latest published total of every group: the value from the newest batch that changed it."""
-    published = _published(spark, output_path)
-    if published is None:
+    totals = logs.published(spark, output_path)
+    if totals is None:
         raise FileNotFoundError(f"no batches under {output_path}")
-    return published.groupBy("user_id", "category_name").agg(F.max_by("spent", BATCH_COLUMN).alias("spent"))
-
-
-def _latest_daily(published: DataFrame) -> DataFrame:
-    """Current daily spend: each day's newest total."""
-    return published.groupBy("user_id", "category_name", "spend_day").agg(
-        F.max_by("day_spent", BATCH_COLUMN).alias("day_spent"),
-        F.max_by("midnight_spent", BATCH_COLUMN).alias("midnight_spent"),
-    )
-
-
-def _latest_alerts(published: DataFrame) -> DataFrame:
-    """Current alerts: each budget's rows from the newest batch that published it, unless it was removed."""
-    newest = Window.partitionBy("budget_id").orderBy(F.col(BATCH_COLUMN).desc())
-    latest = published.withColumn("_age", F.rank().over(newest)).where((F.col("_age") == 1) & ~F.col("removed"))
-    return latest.select(*ALERT_COLUMNS)
-
-
-_BUDGET_KEY = ["budget_id", "user_id", "category", "amount", "start_date", "end_date"]
-
-
-def changed_alerts(changed_daily: DataFrame, budgets: DataFrame, daily: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """The alert rows that one micro-batch adds: alert columns and ``removed``.
-
-    A budget is recomputed when spend of its user and category changed in this batch, or when
-    the budget itself is new or was edited since it was last published. Budgets that no longer
-    exist are marked as removed. All others keep the row published earlier.
-    """
-    affected = budgets
-    if previous is not None:
-        touched = changed_daily.select("user_id", F.col("category_name").alias("category")).distinct()
-        by_spend = rows_with_keys(budgets, touched, ["user_id", "category"])
-        same = reduce(and_, (budgets[c].eqNullSafe(previous[c]) for c in _BUDGET_KEY))
-        edited = budgets.join(previous, same, "left_anti")
-        ids = by_spend.select("budget_id").unionByName(edited.select("budget_id")).distinct()
-        affected = rows_with_keys(budgets, ids, ["budget_id"])
-    # The keys are only known once this batch runs; adaptive execution broadcasts them when small.
-    keys = affected.select("user_id", F.col("category").alias("category_name")).distinct()
-    spent = _latest_daily(rows_with_keys(daily, keys, ["user_id", "category_name"]))
-    recomputed = alerts_with_budget(affected, daily=spent).select(*ALERT_COLUMNS, F.lit(False).alias("removed"))
-    if previous is None:
-        return recomputed
-    gone = previous.join(budgets.select("budget_id"), "budget_id", "left_anti")
-    return recomputed.unionByName(gone.select(*ALERT_COLUMNS, F.lit(True).alias("removed")))
-
-
-def start_alert_stream(
-    stream: DataFrame,
-    load_budgets: Callable[[], DataFrame],
-    output_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    compact_every: int = 100,
-) -> StreamingQuery:
-    """Starts the alert job: after each micro-batch, every budget's spend and message, current.
-
-    The stream keeps spend per user, category and day (the grain the interval join needs) in
-    its state and emits only the days that changed (update mode). Each batch appends those
-    rows to a daily log under ``output_path/daily``, re-reads the budgets as they stand (so an
-    edited budget is picked up by the next batch with data), and appends the alerts of the
-    affected budgets to a log under ``output_path/alerts``. Both logs are compacted every
-    ``compact_every`` batches. ``current_alerts`` reads the table.
-    """
-    distinct = _distinct_stream(stream, ["user_id", "category_name", "amount", "expense_date"])
-    day = F.to_date("expense_date")
-    daily = distinct.groupBy(F.col("user_id"), F.col("category_name"), day.alias("spend_day")).agg(
-        F.sum("amount").alias("day_spent"),
-        F.sum(F.when(F.col("expense_date") == day_start(day), F.col("amount"))).alias("midnight_spent"),
-    )
-    daily_path, alerts_path = f"{output_path}/daily", f"{output_path}/alerts"
-    spark = stream.sparkSession
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, daily_path, batch_id)
-        changed = spark.read.parquet(f"{daily_path}/{BATCH_COLUMN}={batch_id}")
-        before = _published(spark, alerts_path, below=batch_id)
-        previous = None if before is None else _latest_alerts(before)
-        _write_batch(changed_alerts(changed, load_budgets(), _published(spark, daily_path), previous), alerts_path, batch_id)
-        _compact(daily_path, batch_id, compact_every, lambda: _latest_daily(_published(spark, daily_path)))
-        _compact(
-            alerts_path,
-            batch_id,
-            compact_every,
-            lambda: _latest_alerts(_published(spark, alerts_path)).withColumn("removed", F.lit(False)),
-        )
-
-    writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, trigger).start()
-
-
-def current_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    """Every budget's alert as of the newest finished micro-batch."""
-    published = _published(spark, f"{output_path}/alerts")
-    if published is None:
-        raise FileNotFoundError(f"no alert batches under {output_path}/alerts")
-    return _latest_alerts(published)
+    return totals.groupBy("user_id", "category_name").agg(F.max_by("spent", logs.BATCH_COLUMN).alias("spent"))

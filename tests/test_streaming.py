@@ -8,6 +8,8 @@ import uuid
 import pytest
 
 from spendguard.functions.alerts import APPROACHING, EXCEEDED, UNDER_CONTROL
+from spendguard.schemas import BUDGET_REQUESTS
+from spendguard.streaming import alerts, budget_changes, logs, requests
 from spendguard.streaming import expenses as streams
 from tests.rows import D, T, budgets_df, expenses_df
 
@@ -57,45 +59,74 @@ def test_spend_stream_equals_batch_totals(spark, scratch_dir, compact_every):
 
 @pytest.mark.parametrize("compact_every", [100, 1])
 def test_alert_stream_counts_late_records_and_sees_budget_edits(spark, scratch_dir, compact_every):
-    source, out, ckpt, budgets_path = _paths(scratch_dir, "feed", "out", "ckpt", "budgets")
-    budgets_df(spark, [(1, "u", "Food", 100, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v1")
-    current = {"path": budgets_path + "/v1"}
+    source, out, ckpt, changes = _paths(scratch_dir, "feed", "out", "ckpt", "changes")
+    versions = []
 
-    def load_budgets():
-        return spark.read.parquet(current["path"])
+    def edit(*rows):
+        versions.append(budgets_df(spark, rows))
+        before = versions[-2] if len(versions) > 1 else None
+        budget_changes.publish_changes(budget_changes.changed_budgets(versions[-1], before), changes, len(versions))
 
     def run(rows):
         _deliver(spark, rows, source)
         stream = streams.read_expense_stream(spark, source, 1)
-        _run(streams.start_alert_stream(stream, load_budgets, out, ckpt, RUN_TO_END, compact_every))
-        return {r.budget_id: (float(r.spent), r.message) for r in streams.current_alerts(spark, out).collect()}
+        edits = budget_changes.read_change_stream(spark, changes)
+        _run(alerts.start_alert_stream(stream, edits, out, ckpt, RUN_TO_END, compact_every))
+        return {r.budget_id: (float(r.spent), r.message) for r in alerts.current_alerts(spark, out).collect()}
 
+    edit((1, "u", "Food", 100, D(2024, 1, 1), D(2024, 1, 31)))
     assert run([("A", "u", 50, "Food", T(2024, 1, 5))]) == {1: (50.0, UNDER_CONTROL)}
     # A record recorded months late still counts; a copy of A does not count twice.
     late = [("B", "u", 40, "Food", T(2024, 1, 31), T(2024, 6, 1)), ("A", "u", 50, "Food", T(2024, 1, 5))]
     assert run(late) == {1: (90.0, APPROACHING)}
-    budgets_df(spark, [(1, "u", "Food", 80, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v2")
-    current["path"] = budgets_path + "/v2"
+    edit((1, "u", "Food", 80, D(2024, 1, 1), D(2024, 1, 31)))
     assert run([("C", "u", 0, "Food", T(2024, 2, 1))]) == {1: (90.0, EXCEEDED)}
     # Budget 2 appears and budget 1 is withdrawn.
-    budgets_df(spark, [(2, "u", "Food", 500, D(2024, 1, 1), D(2024, 1, 31))]).write.parquet(budgets_path + "/v3")
-    current["path"] = budgets_path + "/v3"
+    edit((2, "u", "Food", 500, D(2024, 1, 1), D(2024, 1, 31)))
     assert run([("E", "w", 1, "Rent", T(2024, 1, 1))]) == {2: (90.0, UNDER_CONTROL)}
+    # Budget 2 passes to a user whose expense arrived before.
+    edit((2, "w", "Rent", 1, D(2024, 1, 1), D(2024, 1, 31)))
+    assert run([("F", "u", 1, "Food", T(2024, 1, 2))]) == {2: (1.0, EXCEEDED)}
     for log in ("daily", "alerts"):
-        assert os.path.isdir(os.path.join(out, log, streams.COMPACTED)) == (compact_every == 1)
+        assert os.path.isdir(os.path.join(out, log, logs.COMPACTED)) == (compact_every == 1)
 
 
 def test_a_micro_batch_writes_only_the_alerts_it_changed(spark, scratch_dir):
-    source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
+    source, out, ckpt, changes = _paths(scratch_dir, "feed", "out", "ckpt", "changes")
     budgets = budgets_df(spark, [(i, f"u{i}", "Food", 100, D(2024, 1, 1), D(2024, 1, 31)) for i in range(20)])
+    budget_changes.publish_changes(budget_changes.changed_budgets(budgets), changes, 0)
     for ids, user in (("A", "u3"), ("B", "u7")):
         _deliver(spark, [(ids, user, 95, "Food", T(2024, 1, 5))], source)
-        _run(streams.start_alert_stream(streams.read_expense_stream(spark, source, 1), lambda: budgets, out, ckpt, RUN_TO_END))
+        edits = budget_changes.read_change_stream(spark, changes)
+        _run(alerts.start_alert_stream(streams.read_expense_stream(spark, source, 1), edits, out, ckpt, RUN_TO_END))
     assert [r.budget_id for r in spark.read.parquet(f"{out}/alerts/batch_id=1").collect()] == [7]
-    messages = {r.budget_id: r.message for r in streams.current_alerts(spark, out).collect()}
+    messages = {r.budget_id: r.message for r in alerts.current_alerts(spark, out).collect()}
     assert messages == {i: APPROACHING if i in (3, 7) else UNDER_CONTROL for i in range(20)}
 
 
+def test_requests_and_expenses_meet_in_the_live_tables(spark, scratch_dir):
+    asks, source, table, changes, out, c1, c2 = _paths(scratch_dir, "asks", "feed", "table", "changes", "out", "c1", "c2")
+    requests.open_budget_table(budgets_df(spark, [(1, "ann", "Food", 100, D(2024, 1, 1), D(2024, 1, 31))]), table, changes)
+    log = [
+        [(1, "create", "2", "bob", "Rent", "10", "1-1-2024", "31-1-2024"), (2, "edit", "1", "eve", "Food", "5", "1-1-2024", "2-1-2024")],
+        [(3, "patch", "1", "ann", "Rent", "", "", ""), (4, "delete_id", "2", *[None] * 5), (5, "create", "2", "bob", "Food", "9", "1-1-2024", "9-1-2024")],
+    ]
+    spend = [[("A", "ann", 95, "Rent", T(2024, 1, 5)), ("B", "bob", 9, "Food", T(2024, 1, 5))], [("A", "ann", 95, "Rent", T(2024, 1, 5))]]
+    for rows, records in zip(log, spend):
+        full = [(r[0], T(2024, 5, r[0]), *r[1:], None, None, None) for r in rows]
+        spark.createDataFrame(full, BUDGET_REQUESTS).coalesce(1).write.mode("append").parquet(asks)
+        _deliver(spark, records, source)
+        _run(requests.start_request_stream(requests.read_request_stream(spark, asks), table, changes, c1, RUN_TO_END))
+        edits = budget_changes.read_change_stream(spark, changes)
+        _run(alerts.start_alert_stream(streams.read_expense_stream(spark, source), edits, out, c2, RUN_TO_END))
+    assert {r.request_id: r.error_code for r in requests.request_outcomes(spark, table).collect()} == {
+        1: None, 2: "USER_NOT_FOUND", 3: None, 4: None, 5: None
+    }
+    found = {r.budget_id: (r.user_id, r.category, float(r.spent), r.message) for r in alerts.current_alerts(spark, out).collect()}
+    assert found == {1: ("ann", "Rent", 95.0, APPROACHING), 2: ("bob", "Food", 9.0, EXCEEDED)}
+    assert {r.budget_id: r.category for r in requests.current_budgets(spark, table).collect()} == {1: "Rent", 2: "Food"}
+
+
 def test_readers_pass_over_a_batch_still_being_written(spark, scratch_dir):
     source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
     _deliver(spark, [("A", "u", 10, "Food", T(2024, 1, 1))], source)
