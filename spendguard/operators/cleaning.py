@@ -23,6 +23,7 @@ from spendguard.functions.parsing import (
 )
 from spendguard.operators.lookups import rows_with_keys
 from spendguard.schemas import BUDGET_COLUMNS, MONEY, REQUIRED_COLUMNS
+from spendguard.sources.snapshots import shared_dir
 
 # Defaults the import gives to optional columns that are missing or blank.
 IMPORT_DEFAULT_COMMENT = "NA"
@@ -181,8 +182,12 @@ class ImportResult:
 
 
 def import_budgets(rows: DataFrame, budgets: DataFrame) -> ImportResult:
-    """Bulk-load uploaded rows: the old budgets unchanged plus every row that loads."""
-    classified = classify_import_rows(rows, budgets)
+    """Bulk-load uploaded rows: the old budgets unchanged plus every row that loads.
+
+    Rows are checked once and their verdicts stored, as both results start from them.
+    """
+    shared_dir(rows.sparkSession)
+    classified = classify_import_rows(rows, budgets).checkpoint()
     accepted = _accepted_budgets(classified)
     new_table = budgets.select(*BUDGET_COLUMNS).unionByName(accepted)
     rejects = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "budget_id", "reason")

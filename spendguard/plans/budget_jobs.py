@@ -8,6 +8,7 @@ from spendguard.operators import cleaning, currency, mutations, validation, view
 from spendguard.operators.validation import of_type
 from spendguard.plans import settings
 from spendguard.sources import tables
+from spendguard.sources.snapshots import write_snapshot
 
 
 def _budgets(spark, data_dir):
@@ -85,8 +86,11 @@ def format_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.format_dates(_budgets(spark, data_dir))
 
 
-def budget_filter_views_job(spark: SparkSession, data_dir: str, user_id: str = settings.CORPORATE_USER) -> DataFrame:
-    return views.budget_filter_views(
+def budget_filter_views_job(
+    spark: SparkSession, data_dir: str, user_id: str = settings.CORPORATE_USER, totals_to: str | None = None
+) -> DataFrame:
+    """The user's budgets in the four filtered views. The user's total per category is written next to them."""
+    report = views.filter_view_report(
         _budgets(spark, data_dir),
         user_id,
         settings.VIEW_AS_OF,
@@ -96,6 +100,8 @@ def budget_filter_views_job(spark: SparkSession, data_dir: str, user_id: str = s
         settings.REVIEW_MAX_AMOUNT,
         settings.REVIEW_CATEGORY,
     )
+    write_snapshot(report.totals, totals_to, name="category-totals")
+    return report.views
 
 
 def budget_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,37 +169,43 @@ def audit_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Changes driven by requests
 
 
-def insert_budgets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.insert_budgets(_requests(spark, data_dir, "create"), _budgets(spark, data_dir)).budgets
+def _changed(spark: SparkSession, data_dir: str, change, kind: str, outcomes_to: str | None) -> DataFrame:
+    """Applies the requests of one kind. Writes one outcome per request and returns the new table."""
+    result = change(_requests(spark, data_dir, kind), _budgets(spark, data_dir))
+    write_snapshot(result.outcomes, outcomes_to, name=f"{kind}-outcomes")
+    return result.budgets
 
 
-def assign_budget_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.assign_budget_ids(_requests(spark, data_dir, "create"), _budgets(spark, data_dir))
+def insert_budgets_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.insert_budgets, "create", outcomes_to)
+
 
+def update_budgets_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.update_budgets, "edit", outcomes_to)
 
-def update_budgets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.update_budgets(_requests(spark, data_dir, "edit"), _budgets(spark, data_dir)).budgets
 
+def patch_budgets_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.patch_budgets, "patch", outcomes_to)
 
-def patch_budgets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.patch_budgets(_requests(spark, data_dir, "patch"), _budgets(spark, data_dir)).budgets
 
+def overwrite_budgets_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.overwrite_budgets, "overwrite", outcomes_to)
 
-def overwrite_budgets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.overwrite_budgets(_requests(spark, data_dir, "overwrite"), _budgets(spark, data_dir)).budgets
 
+def delete_by_id_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.delete_by_id, "delete_id", outcomes_to)
 
-def delete_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.delete_by_id(_requests(spark, data_dir, "delete_id"), _budgets(spark, data_dir)).budgets
 
+def delete_by_user_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.delete_by_user, "delete_user", outcomes_to)
 
-def delete_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutations.delete_by_user(_requests(spark, data_dir, "delete_user"), _budgets(spark, data_dir)).budgets
 
+def delete_by_user_category_job(spark: SparkSession, data_dir: str, outcomes_to: str | None = None) -> DataFrame:
+    return _changed(spark, data_dir, mutations.delete_by_user_category, "delete_user_category", outcomes_to)
 
-def delete_by_user_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _requests(spark, data_dir, "delete_user_category")
-    return mutations.delete_by_user_category(requests, _budgets(spark, data_dir)).budgets
+
+def assign_budget_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mutations.assign_budget_ids(_requests(spark, data_dir, "create"), _budgets(spark, data_dir))
 
 
 # Currency

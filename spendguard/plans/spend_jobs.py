@@ -99,10 +99,6 @@ def duplicate_expense_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return spend.duplicate_expense_report(tables.expenses(spark, data_dir))
 
 
-def status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.status_report(*_both(spark, data_dir))
-
-
 def spend_share_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.spend_share_by_category(*_both(spark, data_dir))
 

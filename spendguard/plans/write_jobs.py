@@ -47,13 +47,15 @@ def exchange_rates_job(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(path)
 
 
-def csv_import_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Loads the uploaded rows: rejects go to a quarantine directory, the new table to a snapshot."""
-    result = cleaning.import_budgets(tables.budget_import(spark, data_dir), tables.budgets(spark, data_dir))
+def _stored_import(spark: SparkSession, result: cleaning.ImportResult, target: str | None) -> DataFrame:
     target = target or new_location(spark, "budgets-imported")
     write_snapshot(result.rejects, f"{target}-rejects")
-    write_snapshot(result.budgets, target)
-    return read_snapshot(spark, target, BUDGETS)
+    return read_snapshot(spark, write_snapshot(result.budgets, target), BUDGETS)
+
+
+def csv_import_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loads rows already read from uploads: rejects go to a quarantine directory, the new table to a snapshot."""
+    return _stored_import(spark, cleaning.import_budgets(tables.budget_import(spark, data_dir), tables.budgets(spark, data_dir)), target)
 
 
 def import_budget_files(spark: SparkSession, upload_dir: str, budgets: DataFrame) -> cleaning.ImportResult:
@@ -61,6 +63,11 @@ def import_budget_files(spark: SparkSession, upload_dir: str, budgets: DataFrame
     return cleaning.import_budgets(read_budget_csv(spark, upload_dir), budgets)
 
 
+def load_budget_files(spark: SparkSession, upload_dir: str, budgets: DataFrame, target: str | None = None) -> DataFrame:
+    """Imports uploaded CSV files, whatever the column order of each, and stores rejects and the new table."""
+    return _stored_import(spark, import_budget_files(spark, upload_dir, budgets), target)
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> dict[str, str]:
     """Writes the spending dashboard's datasets, each to its own directory under ``target``.
 
@@ -72,7 +79,10 @@ def publish_dashboard(spark: SparkSession, data_dir: str, target: str | None = N
     target = target or new_location(spark, "dashboard")
     spend = alerts.budget_status(budgets, expenses).select(
         "budget_id",
+        "user_id",
         F.coalesce("category", F.lit("")).alias("category"),
+        "end_date",
+        "comments",
         F.coalesce("start_date", F.lit("1970-01-01").cast("date")).alias("start_date"),
         F.coalesce("budget_amount", F.lit(0)).cast(TOTAL).alias("budget_amount"),
         F.coalesce("spent", F.lit(0)).cast(TOTAL).alias("spent"),
@@ -108,6 +118,16 @@ def publish_dashboard_job(spark: SparkSession, data_dir: str, target: str | None
     return shown
 
 
+def status_report_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The status report, from the per-budget spend that publishing the dashboard stores.
+
+    The chart datasets and the list of budgets missing a date are written with it.
+    """
+    target = target or new_location(spark, "dashboard")
+    publish_dashboard(spark, data_dir, target)
+    return reports.status_report_from(spark.read.parquet(f"{target}/budget_spend"))
+
+
 def nightly_budget_run_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The night job: import the uploads, apply the change requests, refresh every alert message.
 
