@@ -2,15 +2,19 @@
 
 An item cut into one piece more than the edits allowed has at least one piece left untouched by
 any such alteration. All pieces are searched for at once (Aho-Corasick), and only around a piece
-that occurs is the item compared with the text, by Myers' bit-parallel edit distance. Short items
-resemble too much ordinary text for that: they must occur unaltered, and as whole words.
+that occurs is the item compared with the text, by Myers' bit-parallel edit distance. The edits
+allowed grow with the item. One too short for any edit must stand there as whole words.
 
-The benchmark is the query set. It is sent to the tasks in blocks of bounded size, and every
-block is matched against all documents.
+A single word proves nothing in running text, so an item of one word counts only as the whole text.
+
+The benchmark is the query set. It is sent to the tasks in blocks of bounded size, one after the
+other, and every block is matched against all documents.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -19,8 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendguard.llm.storage import stored
+
 ERROR_RATE = 0.05  # edits allowed per character of an item
-SHORT = 30  # items of fewer characters must occur exactly
+LEAST_WORDS = 2  # fewer count only as the whole text
+LONG_WORD = 15  # letters; longer words count several times
 BLOCK_CHARS = 1_000_000
 
 
@@ -29,14 +36,21 @@ def plain(text: str | None) -> str:
     return b" ".join(text.lower().encode("utf-8", "replace").split()).decode() if text else ""
 
 
-def edits_allowed(item: str, error_rate: float) -> int:
-    return int(len(item) * error_rate) if len(item) >= SHORT else 0
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def n_words(item: str) -> int:
+    """How many words an item has; where no spaces part them, two characters count as one."""
+    unspaced = len(UNSPACED.findall(item))
+    return unspaced // 2 + sum(-(-len(w) // LONG_WORD) for w in re.findall(r"\w+", UNSPACED.sub(" ", item)))
 
 
 def whole_words(text: str, start: int, stop: int) -> bool:
-    """Whether no letters or digits directly continue those at either end of the part."""
-    inside = start > 0 and text[start - 1 : start + 1].isalnum()
-    return not inside and (stop == len(text) or not text[stop - 1 : stop + 1].isalnum())
+    """Whether no word goes on beyond either end of the part."""
+    within = lambda at: 0 < at < len(text) and text[at - 1 : at + 1].isalnum() and not UNSPACED.search(text[at - 1 : at + 1])
+    return not within(start) and not within(stop)
+
 
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """The item in edits + 1 pieces of near-equal length, each with its place."""
@@ -67,28 +81,30 @@ def nearest(item: str, text: str) -> tuple[int, int]:
 
 def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[str | None], list[tuple[int, int, int]]]:
     """A function from a text to the items in it: item_id, number of the first word, edits."""
-    search = ahocorasick.Automaton()
+    search, alone = ahocorasick.Automaton(), defaultdict(list)
+    edits_allowed = [int(len(item) * error_rate) for _, item in items]
     for number, (_, item) in enumerate(items):
-        for place, piece in pieces(item, edits_allowed(item, error_rate)):
+        if n_words(item) < LEAST_WORDS:
+            alone[item].append(number)
+            continue
+        for place, piece in pieces(item, edits_allowed[number]):
             search.add_word(piece, (*search.get(piece, ()), (number, place + len(piece))))
     if len(search):
         search.make_automaton()
 
     def find(text: str | None) -> list[tuple[int, int, int]]:
         written = plain(text)
-        if not written or not len(search):
-            return []
-        found: dict[int, tuple[int, int]] = {}  # by item: edits, start
+        found: dict[int, tuple[int, int]] = {number: (0, 0) for number in alone.get(written, ())}  # by item: edits, start
         tried: set[tuple[int, int]] = set()
-        for end, hits in search.iter(written):
+        for end, hits in search.iter(written) if written and len(search) else ():
             for number, piece_end in hits:
                 item = items[number][1]
-                edits = edits_allowed(item, error_rate)
+                edits = edits_allowed[number]
                 start = end + 1 - piece_end
                 if (number, start) in tried or found.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
-                if len(item) < SHORT and not whole_words(written, start, end + 1):
+                if not edits and not whole_words(written, start, end + 1):
                     continue
                 if start >= 0 and written.startswith(item, start):
                     found[number] = (0, start)
@@ -102,14 +118,14 @@ def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[st
     return find
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of about ``block_chars`` characters, one block on the driver at a time."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The items in blocks of about ``block_chars`` characters, and whether there are several blocks."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + int(total) // block_chars
     for block in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).distinct().orderBy("item_id", "text").collect()
-        yield [(r["item_id"], t) for r in rows if (t := plain(r["text"]))]
+        yield [(r["item_id"], t) for r in rows if (t := plain(r["text"]))], n > 1
 
 
 def find_benchmark_items(
@@ -122,7 +138,7 @@ def find_benchmark_items(
     as whole words. Null and empty texts and items match nothing. Repeated rows are listed repeatedly.
     """
     parts = []
-    for items in _blocks(benchmark, block_chars):
+    for items, several in _blocks(benchmark, block_chars):
 
         def matches(batches: Iterator[pd.DataFrame], items: list = items) -> Iterator[pd.DataFrame]:
             find = item_finder(items, error_rate)
@@ -131,7 +147,8 @@ def find_benchmark_items(
                 if rows:
                     yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits"]).astype({"doc_id": "Int64"})
 
-        parts.append(docs.select("doc_id", "text").mapInPandas(matches, "doc_id long, item_id long, first_word int, edits int"))
+        part = docs.select("doc_id", "text").mapInPandas(matches, "doc_id long, item_id long, first_word int, edits int")
+        parts.append(stored(part, "benchmark-found") if several else part)  # a finished block leaves the driver
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
@@ -142,8 +159,9 @@ def without_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with their columns unchanged."""
-    for items in _blocks(benchmark, block_chars):
-        docs = docs.where(_free_of(docs["text"], items, error_rate))
+    for items, several in _blocks(benchmark, block_chars):
+        free = docs.where(_free_of(docs["text"], items, error_rate))
+        docs = stored(free, "benchmark-free") if several else free
     return docs
 
 

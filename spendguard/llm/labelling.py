@@ -18,7 +18,11 @@ REMEMBERED_WORDS = 200_000
 
 
 def shape(word: str) -> str:
-    """A word's pattern: runs of A, a, 0 and signs, with their lengths in classes."""
+    """A word's pattern: runs of A, a, 0 and signs, with their lengths in classes.
+
+    Marks that decorate a word's end, as in ``word***``, say nothing about it and don't count.
+    """
+    word = word.rstrip("#*$%&|!<>") or word
     runs = re.findall(r"[A-Z]+|[0-9]+|[^\W\d_]+|.", word, re.S)
     size = lambda n: n if n < 5 else 8 if n < 9 else 16 if n < 17 else 99
     kind = lambda r: "0" if r[0].isdigit() else "A" if r.isupper() else "a" if r[0].isalpha() else r

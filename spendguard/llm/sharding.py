@@ -14,13 +14,15 @@ documents that are large against a shard.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendguard.llm.constants import constant_array
 from spendguard.llm.storage import stored
 
-MAX_ROUNDS = 10
+MAX_ROUNDS = 40
 SLACK = 0.98  # linked documents fill a shard to this part; the others even out the rest
 LARGE = 256  # a document above 1/LARGE of a shard is placed by size
 SMALL = 64  # a group below 1/SMALL of a shard fits wherever there is room
@@ -57,7 +59,7 @@ def _quotas(wanted: dict[tuple[int, int], float], load: list[float], room: float
 
 def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
     """Moves linked documents towards their neighbours. Keeps the columns; ``shard`` changes."""
-    moved = 0.0
+    before: dict[tuple[int, int], float] = {}
     for step in range(MAX_ROUNDS):
         held = stored(linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes")), "shard-votes")
         load = [0.0] * n_shards
@@ -85,9 +87,9 @@ def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
         wanted = {(r["shard"], r["to"]): float(r["bytes"]) for r in flows}
         part = _quotas(wanted, load, room)
         moving = sum(part[f] * v for f, v in wanted.items())
-        if moving <= 1e-4 * sum(load) or moving == moved:
+        if moving <= 1e-4 * sum(load) or wanted == before:  # the same requests again: nothing gets nearer
             break
-        moved = moving
+        before = wanted
         table = [part.get((a, b), 0.0) for a in range(n_shards) for b in range(n_shards)]
         quota = F.element_at(constant_array(table, "double"), F.col("shard") * n_shards + F.col("to") + 1)
         targets = moves.select("link", "shard", "to", quota.alias("quota"))
@@ -98,6 +100,8 @@ def _propagated(linked: DataFrame, n_shards: int, room: float) -> DataFrame:
             .select(*linked.columns),
             "shard-linked",
         )
+    else:
+        warnings.warn(f"some linked documents still change shards after {MAX_ROUNDS} rounds", stacklevel=2)
     return linked
 
 

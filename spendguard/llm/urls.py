@@ -4,9 +4,10 @@ Rules name a host and a path prefix and allow or block it. Blocked sites often s
 under other addresses, so pages that no rule names take the decision of their aliases: pages
 connected by redirects and canonical links. Among aliases an explicit allow outweighs a block.
 
-A page's address is first brought to the form that servers usually redirect to (no scheme, no
-``www.`` or ``m.``, no query, fragment, ``.html`` or closing slash). Addresses with one such
-form are aliases outright; canonical links and refresh redirects in the pages connect others.
+An address is first brought to the form that servers usually redirect to (no scheme, no ``www.`` or
+``m.``, no fragment, ``.html`` or closing slash). Addresses with one such form are aliases outright;
+canonical links and refresh redirects in the pages connect others. Rules judge the addresses that links
+name as well, so a copy of a blocked page is blocked even if that page itself is not in the table.
 """
 
 from __future__ import annotations
@@ -38,10 +39,24 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def usual_form(host: Column, path: Column) -> Column:
-    """The address under which a server usually answers; null for addresses without a host."""
-    short = F.regexp_replace(path, r"(/index)?(\.html?)?/*$", "")
-    return F.when(host != "", F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), short))
+def usual_form(url: Column) -> Column:
+    """The address under which a server usually answers; null for addresses without a host.
+
+    ``www.`` and ``m.`` go only if a domain of two parts is left. Queries stay: they name pages, too.
+    """
+    host, query = host_of(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    short = F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/*$", "")
+    return F.when(host != "", F.concat(F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.[^.])", ""), short, query))
+
+
+def _without_steps(path: Column) -> Column:
+    """A path with ``.`` and ``..`` resolved."""
+    parts = F.split(path, "/")
+    last = F.element_at(parts, -1)
+    up = lambda kept: F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))  # the first part, before the root, stays
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(kept, "/"), F.when(last.isin(".", ".."), "/").otherwise(""))
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -55,10 +70,11 @@ def link_targets(html: Column) -> Column:
     tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))
     is_canonical = lambda t: F.lower(_attribute(t, "rel")) == "canonical"
     is_refresh = lambda t: F.lower(_attribute(t, "http-equiv")) == "refresh"
-    return F.concat(
+    found = F.concat(
         F.transform(F.filter(tags, is_canonical), lambda t: F.trim(_attribute(t, "href"))),
         F.transform(F.filter(tags, is_refresh), lambda t: F.regexp_extract(_attribute(t, "content"), r"(?is)url\s*=\s*['\"]?([^'\"]*)", 1)),
     )
+    return F.transform(found, lambda link: F.replace(link, F.lit("&amp;"), F.lit("&")))
 
 
 def absolute(target: Column, url: Column) -> Column:
@@ -66,12 +82,16 @@ def absolute(target: Column, url: Column) -> Column:
     scheme = F.regexp_extract(url, r"(?s)^(.*?):", 1)
     site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*(?:[^?#]*/)?)", 1)
-    return (
+    page = F.regexp_extract(url, r"(?s)^([^?#]*)", 1)
+    full = (
         F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
         .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?") | target.startswith("#"), F.concat(page, target))
         .otherwise(F.concat(F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/"))), target))
     )
+    before = F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1)
+    return F.concat(before, _without_steps(path_of(full)), F.regexp_extract(full, r"(?s)^[^?#]*(.*)", 1))
 
 
 def longest_rule(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,6 +106,13 @@ def longest_rule(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return named.groupBy("host").agg(F.sort_array(F.collect_list(rule), asc=False).alias("rules"))
 
 
+def _with_rule(addresses: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Adds the longest rule that fits each address (host, path) and its action; null if none does."""
+    fits = F.filter("rules", lambda r: F.col("path").startswith(r["prefix"]))
+    found = addresses.join(fitting, "host", "left").withColumn("fit", F.get(fits, F.lit(0)))
+    return found.select(*addresses.columns, F.col("fit.rule").alias("rule"), F.col("fit.action").alias("action"))
+
+
 def judged_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Decides for every page whether to crawl it.
 
@@ -94,21 +121,26 @@ def judged_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``pages``: page_id, host, path, rule (null if none fits) and verdict. Pages that neither a
     rule nor an alias decides are allowed, as are null and malformed addresses.
     """
+    url = F.col("url")
     parsed = stored(
-        pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), link_targets(F.col("html")).alias("links"))
-        .withColumn("form", usual_form(F.col("host"), F.col("path"))),
+        pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), usual_form(url).alias("form"), link_targets(F.col("html")).alias("links")),
         "url-pages",
     )
-    fitting = stored(longest_rule(parsed.select("host").distinct(), rules), "url-rules")
-    fits = F.filter("rules", lambda r: F.col("path").startswith(r["prefix"]))
-    ruled = parsed.join(fitting, "host", "left").withColumn("fit", F.get(fits, F.lit(0)))
-    ruled = ruled.select("page_id", "host", "path", "form", F.col("fit.rule").alias("rule"), F.col("fit.action").alias("action"))
-
-    target = parsed.select("form", "url", F.explode("links").alias("link")).where("link <> ''").withColumn("to", absolute(F.col("link"), F.col("url")))
-    edges = target.select(F.col("form").alias("a"), usual_form(host_of(F.col("to")), path_of(F.col("to"))).alias("b")).where("a is not null and b is not null")
-    alias = connected_components(edges).withColumnRenamed("node", "form")
-    ruled = stored(ruled.join(alias, "form", "left").withColumn("group", F.coalesce("component", "form")).drop("component"), "url-ruled")
-    decided = ruled.where("action is not null and group is not null").groupBy("group").agg(F.min("action").alias("inherited"))  # allow sorts before block
+    links = parsed.where("form is not null").select("form", "url", F.explode("links").alias("link")).where("link <> ''")
+    links = links.select("form", absolute(F.col("link"), url).alias("to"))
+    links = stored(
+        links.select("form", usual_form(F.col("to")).alias("target"), host_of(F.col("to")).alias("host"), path_of(F.col("to")).alias("path")).where("target is not null"),
+        "url-links",
+    )
+    fitting = stored(longest_rule(parsed.select("host").unionByName(links.select("host")).distinct(), rules), "url-rules")
+    alias = connected_components(links.select(F.col("form").alias("a"), F.col("target").alias("b"))).withColumnRenamed("node", "form")
+
+    ruled = _with_rule(parsed.select("page_id", "host", "path", "form"), fitting)
+    named = _with_rule(links.select(F.col("target").alias("form"), "host", "path"), fitting)
+    grouped = lambda df: df.join(alias, "form", "left").withColumn("group", F.coalesce("component", "form")).drop("component")
+    ruled = stored(grouped(ruled), "url-ruled")
+    actions = ruled.select("group", "action").unionByName(grouped(named).select("group", "action"))
+    decided = actions.where("action is not null and group is not null").groupBy("group").agg(F.min("action").alias("inherited"))  # allow sorts before block
     return ruled.join(decided, "group", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("action", "inherited", F.lit("allow")).alias("verdict")
     )

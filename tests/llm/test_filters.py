@@ -121,14 +121,18 @@ def test_benchmark_items_are_found_with_as_many_edits_as_allowed(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
 
 
-def test_short_benchmark_items_are_found_exactly_and_as_whole_words(spark):
-    texts = ["They asked: \"Who  wrote Emma?\" Then", "who wrote emmas? who wrote emm?", "in 1815", "in 18150, within 1815", "within 1815 or in\n1815."]
-    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "in 1815"), (3, " "), (4, "name the longest river there")], "item_id long, text string")
-    docs = docs_df(spark, [*texts, "name the longest river thera", *ODD])
+def test_one_rule_finds_benchmark_items_of_any_length(spark):
+    texts = [
+        "They asked: \"Who  wrote Emma?\" Then", "who wrote emmas? who wrote emm?", "in 1815", "in 18150, within 1815", "within 1815 or in\n1815.",
+        "name the longest river thera", "他说北京天气怎么样然后走了。", "yes we can", " Yes\n", "say yes",
+    ]
+    items = [(1, "Who wrote Emma?"), (2, "in 1815"), (3, " "), (4, "name the longest river there"), (5, "北京天气怎么样"), (6, "Yes")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = docs_df(spark, [*texts, *ODD])
     found = decontamination.find_benchmark_items(docs, benchmark).collect()
-    assert {tuple(r) for r in found} == {(0, 1, 2, 0), (2, 2, 0, 0), (4, 2, 3, 0)}
-    kept = {r["doc_id"] for r in decontamination.without_benchmark_items(docs, benchmark).collect()}
-    assert kept == set(range(6 + len(ODD))) - {0, 2, 4}
+    assert {tuple(r) for r in found} == {(0, 1, 2, 0), (2, 2, 0, 0), (4, 2, 3, 0), (5, 4, 0, 1), (6, 5, 0, 0), (8, 6, 0, 0)}
+    kept = {r["doc_id"] for r in decontamination.without_benchmark_items(docs, benchmark, block_chars=30).collect()}
+    assert kept == set(range(len(texts) + len(ODD))) - {0, 2, 4, 5, 6, 8}
 
 
 def test_text_statistics():
@@ -193,7 +197,7 @@ def test_aliases_inherit_decisions_and_allow_outweighs_block(spark):
     canonical = '<link href="{}" rel="canonical">'
     refresh = "<META http-equiv='refresh' content='0; url={}'>"
     pages = [
-        (1, "https://bad.net/a", ""), (2, "https://mirror.net/x?id=1", canonical.format("https://bad.net/a")),
+        (1, "https://bad.net/a", ""), (2, "https://mirror.net/x", canonical.format("https://bad.net/a")),
         (3, "https://far.net/y", refresh.format("//mirror.net/x")), (4, "https://other.net/", ""),
         (5, "https://good.net/b", canonical.format("https://www.bad.net/c")), (6, "https://bad.net/c", ""), (7, "https://copy.net/z/1", refresh.format("https://good.net/b")),
         (8, "http://copy.net/z/2", canonical.format("1")),
@@ -204,6 +208,22 @@ def test_aliases_inherit_decisions_and_allow_outweighs_block(spark):
     assert verdict == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "allow"}
 
 
+def test_only_true_aliases_share_a_decision(spark):
+    canonical = '<link rel=canonical href="{}">'
+    pages = [
+        (1, "https://tube.net/watch?v=1", canonical.format("https://bad.net/a")), (2, "https://tube.net/watch?v=2", ""),
+        (3, "https://mirror.net/p", canonical.format("https://bad.net/not/in/the/table")),
+        (4, "https://m.com/", ""), (5, "https://www.com/", ""), (6, "https://m.shop.net/", canonical.format("http://bad.net/")), (7, "https://shop.net", ""),
+        (8, "https://deep.net/a/b/page", canonical.format("../../c")), (9, "https://deep.net/c", canonical.format("/x/../../y/./?q=1&amp;r=2#z")),
+        (10, "https://deep.net/y?q=1&r=2", canonical.format("//bad.net/..")), (11, "https://tube.net/watch?v=3", canonical.format("?v=1")),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.net", "/", "block"), ("www.com", "/", "block")], "domain string, prefix string, action string")
+    verdict = {r["page_id"]: r["verdict"] for r in urls.judged_pages(df, rules).collect()}
+    assert {page for page, v in verdict.items() if v == "block"} == {1, 3, 5, 6, 7, 8, 9, 10, 11}
+    assert urls.judged_pages(df.where("page_id < 0"), rules).count() == 0
+
+
 def test_empty_tables(spark):
     docs = docs_df(spark, [None]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
