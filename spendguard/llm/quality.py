@@ -178,13 +178,13 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their columns unchanged.
 
-    Only documents labelled good decide on the cutoffs, so no others are measured for them.
+    Every text is measured once. The documents are stored with their counts, as the cutoffs are known
+    only when all labelled ones are measured.
     """
-    good = docs.select("doc_id", "lang", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    cutoffs = safe_cutoffs(stored(with_stats(good).select("doc_id", "lang", "stats.*"), "quality-stats"), labels)
     row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"])
-    judged = with_stats(row).select("row", "stats.*").where(~base_failed() & passes(cutoffs, F.col("row.lang")))
-    return judged.select("row.*")
+    measured = stored(with_stats(row).select("row", "stats.*"), "quality-measured")
+    cutoffs = safe_cutoffs(measured.select("row.doc_id", "row.lang", *measured.columns[1:]), labels)
+    return measured.where(~base_failed() & passes(cutoffs, F.col("row.lang"))).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
