@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendguard.operators import alert_history, alerts, reports, spelling, spend, statements
+from spendguard.operators import alert_history, alerts, forecast, reports, spelling, spend, statements
 from spendguard.plans import settings
 from spendguard.sources import tables
 
@@ -134,3 +134,7 @@ def category_spelling_impact_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def monthly_statements_in_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.monthly_statements_in_currency(tables.expenses(spark, data_dir), tables.rate_documents(spark, data_dir))
+
+
+def spend_forecast_job(spark: SparkSession, data_dir: str, cutoff=settings.FORECAST_FROM) -> DataFrame:
+    return forecast.spend_forecast(tables.expenses(spark, data_dir), cutoff)
