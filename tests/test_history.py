@@ -8,6 +8,7 @@ import pytest
 
 from spendguard.functions.alerts import APPROACHING, EXCEEDED, UNDER_CONTROL
 from spendguard.operators import alerts
+from spendguard.operators import alert_history as history
 from spendguard.operators.alert_history import alert_history
 from spendguard.operators.spelling import category_spelling_impact
 from spendguard.operators.statements import MONTHLY_STATEMENTS_IN_CURRENCY_SQL, monthly_statements_in_currency
@@ -40,6 +41,22 @@ def test_each_change_of_an_alert_is_listed(spark):
     ]
 
 
+def test_only_days_that_may_change_a_message_are_followed_record_by_record(spark, monkeypatch):
+    followed = []
+    changes_within = history._changes_within
+    monkeypatch.setattr(history, "_changes_within", lambda days, arrivals: followed.append(days) or changes_within(days, arrivals))
+    budgets = budgets_df(spark, [(1, "u", "Food", 100, *JUNE)])
+    # Ten a day: 90 is reached on the ninth day, 100 on the tenth. On the 20th a refund is made good at once.
+    spend = [(f"E{d}", "u", 10, "Food", T(2024, 6, d)) for d in range(1, 30)]
+    spend += [("R", "u", -150, "Food", T(2024, 6, 20, 1)), ("S", "u", 150, "Food", T(2024, 6, 20, 2))]
+    got = sorted((r.changed_at, r.message, float(r.spent)) for r in alert_history(budgets, expenses_df(spark, spend)).collect())
+    assert got == [
+        (T(2024, 6, 9), APPROACHING, 90.0), (T(2024, 6, 10), EXCEEDED, 100.0),
+        (T(2024, 6, 20, 1), UNDER_CONTROL, 50.0), (T(2024, 6, 20, 2), EXCEEDED, 200.0),
+    ]
+    assert sorted(r.arrival_day.day for r in followed[0].collect()) == [9, 10, 20]
+
+
 def test_last_change_agrees_with_the_current_alert(spark):
     budgets, expenses = tables.budgets(spark, data_dir("sf0.001")), tables.expenses(spark, data_dir("sf0.001"))
     last = {}
