@@ -33,10 +33,15 @@ def distinct_expenses(expenses: DataFrame, columns=None, unique: bool = False) -
     alone would need a sort-based ``first()`` per column. Rows are hash-partitioned on ``ids``
     first: almost every id is unique, so a map-side partial aggregate would only build a hash
     table as large as its input; after the shuffle the de-duplication runs in every reducer.
+
+    The shuffle names its number of partitions, ``spark.sql.shuffle.partitions``. Otherwise Spark
+    would merge them by their compressed size, and one task would hold many times as many ids.
     """
     cols = list(dict.fromkeys(["ids", *(columns or EXPENSE_COLUMNS)]))
     projected = expenses.select(*cols)
-    return projected if unique else projected.repartition("ids").distinct()
+    if unique:
+        return projected
+    return projected.repartition(int(expenses.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ids").distinct()
 
 
 def daily_spend(expenses: DataFrame, by_recorded_day: bool = False, unique: bool = False) -> DataFrame:
