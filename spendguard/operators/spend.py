@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendguard.functions.parsing import day_start
@@ -257,12 +257,9 @@ def category_code_conflicts(expenses: DataFrame, unique: bool = False) -> DataFr
     per_name = e.groupBy("category_id", "category_name").agg(
         F.count("ids").alias("expenses"), F.sum("amount").cast(TOTAL).alias("spent")
     )
-    shared = (
-        per_name.groupBy("category_id")
-        .agg(F.count(F.lit(1)).alias("names"))
-        .where(F.col("names") > 1)
-    )
-    return per_name.join(shared, "category_id").select("category_id", "category_name", "names", "expenses", "spent")
+    names = F.count(F.lit(1)).over(Window.partitionBy("category_id"))
+    shared = per_name.where("category_id is not null").withColumn("names", names).where("names > 1")
+    return shared.select("category_id", "category_name", "names", "expenses", "spent")
 
 
 # Reference SQL over tables registered under their own names, used to test the operators above.
