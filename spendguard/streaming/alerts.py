@@ -22,6 +22,8 @@ from spendguard.streaming.budget_changes import BUDGET_CHANGES, WATCHED
 from spendguard.streaming.expenses import distinct_stream, with_trigger
 
 BUCKETS = 1024
+FEWEST_FILES = 8  # of a micro-batch, where it has that many partitions
+ROWS_PER_FILE = 1_000_000
 DAILY_KEYS = ["bucket", "user_id", "category_name", "spend_day"]
 
 
@@ -63,6 +65,11 @@ def _latest_edits(changes: DataFrame) -> DataFrame:
     return edits.withColumns({"bucket": _bucket("user_id", "category"), "old_bucket": _bucket("old_user_id", "old_category")})
 
 
+def _files(rows: int) -> int:
+    """Into how many files a micro-batch of so many rows is written: few for small ones, more as they grow."""
+    return max(FEWEST_FILES, -(-rows // ROWS_PER_FILE))
+
+
 def _changed_alerts(edits: DataFrame, new_spend: DataFrame, daily: DataFrame, known: DataFrame | None) -> DataFrame:
     """The alert rows that one micro-batch adds."""
     affected = edits.where(~F.col("removed")).select("bucket", "budget_id", *WATCHED)
@@ -96,8 +103,9 @@ def start_alert_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            files = _files(batch.count())
             new_spend = _daily(batch.where("expense is not null").select("expense.*"))
-            logs.write_batch(new_spend.coalesce(8).sortWithinPartitions("bucket"), daily_path, batch_id)
+            logs.write_batch(new_spend.coalesce(files).sortWithinPartitions("bucket"), daily_path, batch_id)
             new_spend = spark.read.schema(new_spend.schema).parquet(f"{daily_path}/{logs.BATCH_COLUMN}={batch_id}")
             edits = _latest_edits(batch.where("budget is not null").select("budget.*"))
             touched = new_spend.select("bucket").unionByName(edits.select("bucket")).unionByName(edits.select(F.col("old_bucket").alias("bucket")))
@@ -106,7 +114,8 @@ def start_alert_stream(
             known = logs.published(spark, alerts_path, below=batch_id)
             known = None if known is None else _latest_alerts(known.where(here))
             rows = _changed_alerts(edits, new_spend, logs.published(spark, daily_path).where(here), known)
-            logs.write_batch(rows.coalesce(8).sortWithinPartitions("bucket"), alerts_path, batch_id)
+            # Only the finished rows are brought together; the joins before keep all their tasks.
+            logs.write_batch(rows.repartition(files, "bucket").sortWithinPartitions("bucket"), alerts_path, batch_id)
         finally:
             batch.unpersist()
         by_bucket = lambda df: df.repartitionByRange("bucket").sortWithinPartitions("bucket")

@@ -104,6 +104,21 @@ def test_a_micro_batch_writes_only_the_alerts_it_changed(spark, scratch_dir):
     assert messages == {i: APPROACHING if i in (3, 7) else UNDER_CONTROL for i in range(20)}
 
 
+def test_large_micro_batches_are_written_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "FEWEST_FILES", 1)
+    monkeypatch.setattr(alerts, "ROWS_PER_FILE", 10)
+    source, out, ckpt, changes = _paths(scratch_dir, "feed", "out", "ckpt", "changes")
+    budgets = budgets_df(spark, [(i, f"u{i}", "Food", 100, D(2024, 1, 1), D(2024, 1, 31)) for i in range(20)])
+    budget_changes.publish_changes(budget_changes.changed_budgets(budgets), changes, 0)
+    _deliver(spark, [(f"E{i}", f"u{i}", 95, "Food", T(2024, 1, 5)) for i in range(20)], source)
+    edits = budget_changes.read_change_stream(spark, changes)
+    _run(alerts.start_alert_stream(streams.read_expense_stream(spark, source), edits, out, ckpt, RUN_TO_END))
+    for log in ("daily", "alerts"):
+        written = [n for n in os.listdir(os.path.join(out, log, "batch_id=0")) if n.endswith(".parquet")]
+        assert 1 < len(written) <= 4
+    assert {r.message for r in alerts.current_alerts(spark, out).collect()} == {APPROACHING}
+
+
 def test_requests_and_expenses_meet_in_the_live_tables(spark, scratch_dir):
     asks, source, table, changes, out, c1, c2 = _paths(scratch_dir, "asks", "feed", "table", "changes", "out", "c1", "c2")
     requests.open_budget_table(budgets_df(spark, [(1, "ann", "Food", 100, D(2024, 1, 1), D(2024, 1, 31))]), table, changes)
