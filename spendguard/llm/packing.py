@@ -18,10 +18,13 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,22 +46,29 @@ _LETTER = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
 #: vocabulary keeps runs of letters, single digits and runs of other characters apart, so a text may be cut
 #: around digits and after a letter that no accent follows. Other words stay whole.
 PARTS = re.compile(rb"(?=\S)(?:[0-9]|[^a-z0-9\s]*+" + _LETTER + rb"*+(?![\x80-\xff])|\S+)")
+LETTERS = re.compile(_LETTER + rb"+")
+#: The usual word: letters, perhaps between punctuation. An apostrophe before letters may belong to them.
+PLAIN_WORD = r"^(?P<before>[!-&(-/:-@\[-`{-~]*)(?P<letters>[a-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+)(?P<after>[!-/:-@\[-`{-~]*)$"
 WORD_END = "</w>"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class PartTokens:
-    """Token ids of parts of texts, as little-endian 32-bit integers, worked out once per part.
+    """Token ids of texts, as little-endian 32-bit integers, put together from those of their words.
 
     The vocabulary ignores case and white space and never joins tokens across ``PARTS``, so a text's
-    ids are those of its parts one after another. The memory is emptied when it grows too large.
+    ids are those of its parts one after another. Each different word is worked out once for many
+    texts, the letters of all plain words in one go. Parts of other words and punctuation are
+    remembered; that memory is emptied when it grows too large.
     """
 
-    MOST_BYTES = 200_000_000
-    TOGETHER = 200  # texts whose new parts are looked up in one go
+    MOST_BYTES = 100_000_000
+    TOGETHER = 6_000_000  # characters of the texts whose words are worked out in one go
+    RUNS = 10_000  # of letters that the tokenizer takes at a time, as it needs much memory for each
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Letters alone need no other preparation than lower case.
         self.for_letters = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}))
         self.for_letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -71,29 +81,63 @@ class PartTokens:
     def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, parts: set[bytes]) -> None:
+    def _of_letters(self, runs: list[str]) -> pa.Array:
+        """The ids of runs of letters. Every run ends with a token that marks the end of a word."""
+        ids = np.concatenate([self._ids(self.for_letters, " ".join(some).lower()) for some in batched(runs, self.RUNS)] or [np.zeros(0, "<u4")])
+        ends = np.concatenate([[0], 4 * np.flatnonzero(self.is_end[ids]) + 4])
+        if len(ends) != len(runs) + 1:
+            raise ValueError("the vocabulary doesn't close every word with one token")
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _of_parts(self, words: pa.Array) -> pa.Array:
+        """The ids of any words, part by part."""
         if self.bytes > self.MOST_BYTES:
             self.known, self.bytes = {}, 0
-        new = [p for p in parts if p not in self.known]
-        letters = [p for p in new if p.isalpha() or re.fullmatch(_LETTER + rb"+", p)]
-        ids = self._ids(self.for_letters, b" ".join(letters).decode().lower())
-        ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()  # every run of letters ends with such a token
-        ids = ids.tobytes()
-        self.known.update(zip(letters, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        split = [PARTS.findall(w) for w in words.cast(pa.large_binary()).to_pylist()]
+        new = [p for p in set().union(*split) if p not in self.known]
+        letters = [p for p in new if LETTERS.fullmatch(p)]
+        self.known.update(zip(letters, self._of_letters([p.decode() for p in letters]).to_pylist()))
         for part in new:
             if part not in self.known:
                 self.known[part] = self._ids(self.tokenizer, part.decode()).tobytes()
         self.bytes += 200 * len(new) + 5 * sum(map(len, new))
+        return pa.array([b"".join(map(self.known.__getitem__, parts)) for parts in split], pa.large_binary())
+
+    def _of_different(self, words: pa.Array) -> pa.Array:
+        """The ids of words, ASCII letters lower-cased, each of which is given once."""
+        plain = pc.extract_regex(words, PLAIN_WORD)
+        before, letters, after = (c.dictionary_encode() for c in plain.flatten())
+        inside = self._of_letters(letters.dictionary.to_pylist()).take(letters.indices)
+        around = [self._of_parts(c.dictionary).take(c.indices) for c in (before, after)]
+        ids = pc.binary_join_element_wise(around[0], inside, around[1], NOTHING)
+        return pc.replace_with_mask(ids, plain.is_null(), self._of_parts(words.filter(plain.is_null())))
+
+    def _of_some(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [any(s in t for s in self.special) for t in map(str.lower, texts)]  # may stand inside or across words
+        plain = pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(plain))
+        coded = words.values.dictionary_encode()
+        ids = self._of_different(coded.dictionary).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), NOTHING)
+        for text, w, found in zip(texts, whole, joined):
+            yield self._ids(self.tokenizer, text).tobytes() if w else found.as_py()
 
     def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text."""
-        for some in batched(texts, self.TOGETHER):
-            lowered = [(t or "").encode("utf-8", "replace").lower() for t in some]
-            whole = [any(s in t for s in self.special) for t in lowered]  # may stand inside or across parts
-            parts = [[] if w else PARTS.findall(t) for t, w in zip(lowered, whole)]
-            self._learn(set().union(*parts))
-            for text, w, own in zip(some, whole, parts):
-                yield self._ids(self.tokenizer, text).tobytes() if w else b"".join(map(self.known.__getitem__, own))
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > self.TOGETHER:
+                yield from self._of_some(some)
+                some, size = [], 0
+        yield from self._of_some(some)
+
+
+@lru_cache(maxsize=1)
+def part_tokens(tokenizer_json: str) -> PartTokens:
+    """One for all tasks that a Python worker runs, as the vocabulary takes time and memory to load."""
+    return PartTokens(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -110,7 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        parts = PartTokens(shared.value)
+        parts = part_tokens(shared.value)
         for batch in texts:
             whole = [ids + end for ids in parts.of(batch)]
             yield pd.Series([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in whole], dtype=object)

@@ -42,11 +42,22 @@ def test_parts_give_the_ids_of_the_whole_text():
     chance = random.Random(5)
     signs = [*"aAzEéßÿ\u00aa\u00c9\u0301\u0338\u00d7\u0130\u03a3\u5317\u2014\u00bd019'.,!=<|>- \n\t\u00a0\u2003\x1c", "'s", "'LL", "e\u0301", "<|endoftext|>", "<|EndOfText|>"]
     texts = ["".join(chance.choices(signs, k=chance.randrange(14))) for _ in range(20_000)]
-    tokens.MOST_BYTES = 10_000
+    tokens.MOST_BYTES, tokens.TOGETHER = 10_000, 2_000
     for text, ids in zip(texts, tokens.of(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole_ids(text)[:-1], repr(text)
 
 
+def test_plain_words_of_many_texts_are_worked_out_together(monkeypatch):
+    with open(VOCABULARY, encoding="utf-8") as file:
+        tokens = packing.PartTokens(file.read())
+    asked, usual = [], tokens._ids
+    monkeypatch.setattr(tokens, "_ids", lambda tokenizer, text: asked.append(text) or usual(tokenizer, text))
+    texts = [f"(Été{'abcdefghij'[i % 10] * (i // 10)} \"word\", ends..." for i in range(2_000)]
+    for text, ids in zip(texts, tokens.of(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole_ids(text)[:-1], repr(text)
+    assert len(asked) < 10
+
+
 def test_pieces_hold_the_ids_of_the_whole_text(spark):
     pieces = defaultdict(dict)
     for r in packing.token_pieces(docs_df(spark, TEXTS), VOCABULARY, capacity=128).collect():
