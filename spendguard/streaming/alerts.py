stream_budget_alerts: add new spend to stored alerts

Symptom: each micro-batch of the alert stream read the whole log of daily totals for every budget whose category saw spend, and worked out the latest alerts and edits several times.
Evidence: over 426,279 expenses in four micro-batches, reads of that log grew from 75 to 309 thousand rows; in total 107 stages read 4,108,381 rows and shuffled 89 MB.
Fix: budgets that were not edited keep their stored spend and get the new spend added; only edited budgets are summed up from the log. Edits are worked out once. Budgets whose spend stays the same are not written again.
Effect: at 1 GB of input CPU 2963 -> 2538 s, shuffle 10.47 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 26.77 -> 13.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 812 -> 812 MB; at 6 GB of input CPU 10924 -> 9026 s, shuffle 63.94 -> 45.08 GB, spill 0.04 -> 0.00 GB, read 161.80 -> 79.06 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 572 -> 537 MB; with hot keys, at 1 GB of input CPU 2627 -> 2025 s, shuffle 9.42 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 26.40 -> 12.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 812 -> 812 MB.

@@ -1,10 +1,11 @@
 """Every budget's spend and alert message, kept current while expenses and budget edits arrive.
 
-One stream carries both feeds. A micro-batch adds its spend to a log of daily totals, then
-recomputes only the budgets that were edited or whose user and category saw spend. Both logs are
-sorted by a bucket, a hash of user and category. A micro-batch asks only for the buckets it
-touches, and Parquet's statistics let Spark skip the files and row groups that hold others. So its
-work follows what arrived, not the number of budgets.
+One stream carries both feeds. A micro-batch appends its spend to a log of daily totals and adds it
+to the stored spend of the budgets it falls into. Only budgets edited in the micro-batch are summed
+up from the whole log, as they may have a new owner, category or period. Both logs are sorted by a
+bucket, a hash of user and category. A micro-batch asks only for the buckets it touches, and
+Parquet's statistics let Spark skip the files and row groups that hold others. So its work follows
+what arrived, not the number of budgets or the length of the log.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendguard.functions.alerts import alert_message
 from spendguard.functions.parsing import day_start
 from spendguard.operators.alerts import ALERT_COLUMNS, alerts_with_budget
 from spendguard.operators.lookups import rows_with_keys
+from spendguard.operators.spend import budget_period_spend
 from spendguard.schemas import TOTAL
 from spendguard.streaming import logs
 from spendguard.streaming.budget_changes import BUDGET_CHANGES, WATCHED
@@ -70,19 +73,34 @@ def _files(rows: int) -> int:
     return max(FEWEST_FILES, -(-rows // ROWS_PER_FILE))
 
 
-def _changed_alerts(edits: DataFrame, new_spend: DataFrame, daily: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The alert rows that one micro-batch adds."""
-    affected = edits.where(~F.col("removed")).select("bucket", "budget_id", *WATCHED)
-    if known is not None:
-        spent_on = new_spend.select("user_id", F.col("category_name").alias("category")).distinct()
-        others = known.join(edits.select("budget_id"), "budget_id", "left_anti")
-        affected = affected.unionByName(rows_with_keys(others, spent_on, ["user_id", "category"]).select(*affected.columns))
-    keys = affected.select("user_id", F.col("category").alias("category_name")).distinct()
-    totals = _daily_totals(rows_with_keys(daily, keys, ["user_id", "category_name"])).drop("bucket")
-    rows = alerts_with_budget(affected, daily=totals).select("bucket", *ALERT_COLUMNS, F.lit(False).alias("removed"))
+def _in_buckets_of(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a log that lies in the buckets of ``rows``."""
+    buckets = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most BUCKETS numbers
+    return log.where(F.col("bucket").isin(buckets))
+
+
+def _edited_alerts(edits: DataFrame, daily: DataFrame) -> DataFrame:
+    """The alert rows of edited budgets, from all spend so far."""
+    budgets = edits.where(~F.col("removed")).select("bucket", "budget_id", *WATCHED)
+    keys = budgets.select("user_id", F.col("category").alias("category_name")).distinct()
+    totals = _daily_totals(rows_with_keys(_in_buckets_of(daily, budgets), keys, ["user_id", "category_name"])).drop("bucket")
+    return alerts_with_budget(budgets, daily=totals).select("bucket", *ALERT_COLUMNS, F.lit(False).alias("removed"))
+
+
+def _raised_alerts(published: DataFrame, edits: DataFrame, new_spend: DataFrame) -> DataFrame:
+    """The alert rows of budgets that were not edited but whose spend changes: what they had, and the new spend."""
+    known = _latest_alerts(_in_buckets_of(published, new_spend)).join(edits.select("budget_id"), "budget_id", "left_anti")
+    spent_on = new_spend.select("user_id", F.col("category_name").alias("category")).distinct()
+    budgets = rows_with_keys(known, spent_on, ["user_id", "category"]).select("bucket", "budget_id", *WATCHED, F.col("spent").alias("spent_before"))
+    added = budget_period_spend(budgets, daily=new_spend.drop("bucket")).where("spent <> 0")
+    total = added.withColumn("spent", (F.col("spent_before") + F.col("spent")).cast(TOTAL))
+    return total.withColumn("message", alert_message("spent", "amount")).select("bucket", *ALERT_COLUMNS, F.lit(False).alias("removed"))
+
+
+def _removed_alerts(edits: DataFrame) -> DataFrame:
+    """Marks budgets that are gone, or that moved to another bucket, in the bucket that held them."""
     left = edits.where("removed or bucket <> old_bucket").where("old_user_id is not null")
-    gone = left.select(F.col("old_bucket").alias("bucket"), "budget_id", F.lit(True).alias("removed"))
-    return rows.unionByName(gone, allowMissingColumns=True)
+    return left.select(F.col("old_bucket").alias("bucket"), "budget_id", F.lit(True).alias("removed"))
 
 
 def start_alert_stream(
@@ -102,21 +120,20 @@ def start_alert_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        edits = _latest_edits(batch.where("budget is not null").select("budget.*")).persist()
         try:
             files = _files(batch.count())
             new_spend = _daily(batch.where("expense is not null").select("expense.*"))
             logs.write_batch(new_spend.coalesce(files).sortWithinPartitions("bucket"), daily_path, batch_id)
             new_spend = spark.read.schema(new_spend.schema).parquet(f"{daily_path}/{logs.BATCH_COLUMN}={batch_id}")
-            edits = _latest_edits(batch.where("budget is not null").select("budget.*"))
-            touched = new_spend.select("bucket").unionByName(edits.select("bucket")).unionByName(edits.select(F.col("old_bucket").alias("bucket")))
-            buckets = [r["bucket"] for r in touched.distinct().collect()]  # at most BUCKETS numbers
-            here = F.col("bucket").isin(buckets)
+            rows = _edited_alerts(edits, logs.published(spark, daily_path)).unionByName(_removed_alerts(edits), allowMissingColumns=True)
             known = logs.published(spark, alerts_path, below=batch_id)
-            known = None if known is None else _latest_alerts(known.where(here))
-            rows = _changed_alerts(edits, new_spend, logs.published(spark, daily_path).where(here), known)
+            if known is not None:
+                rows = rows.unionByName(_raised_alerts(known, edits, new_spend))
             # Only the finished rows are brought together; the joins before keep all their tasks.
             logs.write_batch(rows.repartition(files, "bucket").sortWithinPartitions("bucket"), alerts_path, batch_id)
         finally:
+            edits.unpersist()
             batch.unpersist()
         by_bucket = lambda df: df.repartitionByRange("bucket").sortWithinPartitions("bucket")
         logs.compact(daily_path, batch_id, compact_every, lambda: by_bucket(_daily_totals(logs.published(spark, daily_path))))

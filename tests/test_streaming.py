@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from spendguard.functions.alerts import APPROACHING, EXCEEDED, UNDER_CONTROL
+from spendguard.operators.alerts import budget_alerts
 from spendguard.schemas import BUDGET_REQUESTS
 from spendguard.streaming import alerts, budget_changes, logs, requests
 from spendguard.streaming import expenses as streams
@@ -104,6 +105,53 @@ def test_a_micro_batch_writes_only_the_alerts_it_changed(spark, scratch_dir):
     assert messages == {i: APPROACHING if i in (3, 7) else UNDER_CONTROL for i in range(20)}
 
 
+def test_new_spend_is_added_without_reading_old_spend(spark, scratch_dir):
+    source, out, ckpt, changes, aside = _paths(scratch_dir, "feed", "out", "ckpt", "changes", "aside")
+    budgets = budgets_df(spark, [(i, f"u{i}", "Food", 100, D(2024, 1, 1), D(2024, 1, 31)) for i in (1, 2)])
+    budget_changes.publish_changes(budget_changes.changed_budgets(budgets), changes, 0)
+    # The last record lies outside the period of u2's budget.
+    for rows in ([("A", "u1", 50, "Food", T(2024, 1, 5))], [("B", "u1", 40, "Food", T(2024, 1, 6)), ("C", "u2", 9, "Food", T(2024, 3, 1))]):
+        _deliver(spark, rows, source)
+        edits = budget_changes.read_change_stream(spark, changes)
+        _run(alerts.start_alert_stream(streams.read_expense_stream(spark, source, 1), edits, out, ckpt, RUN_TO_END))
+        if not os.path.exists(aside):
+            os.rename(f"{out}/daily/batch_id=0", aside)
+    assert {r.budget_id: float(r.spent) for r in alerts.current_alerts(spark, out).collect()} == {1: 90.0, 2: 0.0}
+    assert [r.budget_id for r in spark.read.parquet(f"{out}/alerts/batch_id=1").collect()] == [1]
+
+
+def test_alert_stream_equals_batch_alerts_on_odd_rows(spark, scratch_dir):
+    source, out, ckpt, changes = _paths(scratch_dir, "feed", "out", "ckpt", "changes")
+    january = (D(2024, 1, 1), D(2024, 1, 31))
+    budgets = budgets_df(
+        spark,
+        [
+            (1, "u", "Food", 100, *january),
+            (2, "u", "Food", None, *january),
+            (3, "u", None, 100, *january),
+            (4, None, "Food", 100, *january),
+            (5, "u", "Food", 100, None, D(2024, 1, 31)),
+            (6, "u", "Food", 100, D(2024, 1, 31), D(2024, 1, 1)),
+            (7, "v", "Food", 0, *january),
+        ],
+    )
+    budget_changes.publish_changes(budget_changes.changed_budgets(budgets), changes, 0)
+    # Made up to hold copies, refunds that even out, missing values and an expense late on the last day.
+    deliveries = [
+        [("A", "u", 60, "Food", T(2024, 1, 5)), ("A", "u", 60, "Food", T(2024, 1, 5)), ("B", "v", 5, "Food", T(2024, 1, 5))],
+        [("C", "u", 7, "Food", T(2024, 1, 31, 12)), ("D", "u", 30, "Food", T(2024, 1, 31)), ("E", None, 1, "Food", T(2024, 1, 5))],
+        [],
+        [("B", "v", 5, "Food", T(2024, 1, 5)), ("F", "v", -5, "Food", T(2024, 1, 6)), ("G", "u", None, "Food", T(2024, 1, 7)), ("H", "u", 1, None, T(2024, 1, 8))],
+        [("I", "u", 4, "Food", T(2024, 1, 9)), ("J", "u", -4, "Food", T(2024, 1, 10))],
+    ]
+    for rows in deliveries:
+        _deliver(spark, rows, source)
+        edits = budget_changes.read_change_stream(spark, changes)
+        _run(alerts.start_alert_stream(streams.read_expense_stream(spark, source, 1), edits, out, ckpt, RUN_TO_END))
+    at_once = budget_alerts(budgets, expenses_df(spark, [r for rows in deliveries for r in rows]))
+    assert sorted(alerts.current_alerts(spark, out).collect()) == sorted(at_once.collect())
+
+
 def test_large_micro_batches_are_written_by_more_tasks(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(alerts, "FEWEST_FILES", 1)
     monkeypatch.setattr(alerts, "ROWS_PER_FILE", 10)
