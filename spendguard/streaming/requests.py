live_budget_service: find current budgets once per batch of requests

Symptom: a batch of requests searched the stored budgets for their newest rows three times, and worked out twice which requests touch which budget.
Evidence: two batches of 2,000 requests on 15,000 budgets read 149,010 rows and shuffled 9.3 MB in the request jobs. The whole service read 4,253,603 rows in 175 stages and shuffled 91 MB.
Fix: the current budgets are kept until the batch is applied, and the requests per budget are stored once before they are replayed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3418 -> 2681 s, shuffle 10.60 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 14.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 812 -> 812 MB; at 6 GB of input CPU 12154 -> 10209 s, shuffle 65.59 -> 49.12 GB, spill 0.11 -> 0.00 GB, read 166.46 -> 86.20 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2904 -> 2750 s, shuffle 9.60 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 14.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 812 -> 812 MB.

@@ -59,11 +59,15 @@ def start_request_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1  # the table as opened is number 0
-        before = _current(logs.published(spark, f"{table}/budgets", below=number))
-        result = apply_in_order(batch, before)
-        logs.write_batch(result.outcomes, f"{table}/outcomes", number)
-        publish_changes(result.changes, feed, number)
-        logs.write_batch(result.changes.select(*BUDGET_COLUMNS, "removed"), f"{table}/budgets", number)
+        # Kept while the batch is applied, which looks at the table several times: finding each budget's newest row takes a shuffle.
+        before = _current(logs.published(spark, f"{table}/budgets", below=number)).persist()
+        try:
+            result = apply_in_order(batch, before)
+            logs.write_batch(result.outcomes, f"{table}/outcomes", number)
+            publish_changes(result.changes, feed, number)
+            logs.write_batch(result.changes.select(*BUDGET_COLUMNS, "removed"), f"{table}/budgets", number)
+        finally:
+            before.unpersist()
         current = lambda: _current(logs.published(spark, f"{table}/budgets")).withColumn("removed", F.lit(False))
         logs.compact(f"{table}/budgets", number, compact_every, current)
 

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendguard.functions.alerts import APPROACHING, EXCEEDED, UNDER_CONTROL
 from spendguard.operators.alerts import budget_alerts
@@ -190,6 +191,26 @@ def test_requests_and_expenses_meet_in_the_live_tables(spark, scratch_dir):
     assert {r.budget_id: r.category for r in requests.current_budgets(spark, table).collect()} == {1: "Rent", 2: "Food"}
 
 
+def test_a_batch_of_requests_finds_the_current_budgets_once(spark, scratch_dir, monkeypatch):
+    asks, table, changes, ckpt = _paths(scratch_dir, "asks", "table", "changes", "ckpt")
+    january = (D(2024, 1, 1), D(2024, 1, 31))
+    requests.open_budget_table(budgets_df(spark, [(i, f"u{i}", "Food", 100, *january) for i in range(5)]), table, changes)
+    log = [(1, T(2024, 5, 1), "delete_user", None, "u1", *[None] * 7), (2, T(2024, 5, 2), "edit", "2", "u2", "Rent", "5", "1-1-2024", "9-1-2024", *[None] * 3)]
+    spark.createDataFrame(log, BUDGET_REQUESTS).coalesce(1).write.parquet(asks)
+    found, current = spark.sparkContext.accumulator(0), requests._current
+
+    def count(budget_id):
+        found.add(1)
+        return budget_id
+
+    counted = F.udf(count, "bigint").asNondeterministic()
+    monkeypatch.setattr(requests, "_current", lambda rows: current(rows).withColumn("budget_id", counted("budget_id")))
+    _run(requests.start_request_stream(requests.read_request_stream(spark, asks), table, changes, ckpt, RUN_TO_END))
+    assert found.value == 5
+    monkeypatch.undo()
+    assert {r.budget_id: r.category for r in requests.current_budgets(spark, table).collect()} == {0: "Food", 2: "Rent", 3: "Food", 4: "Food"}
+
+
 def test_readers_pass_over_a_batch_still_being_written(spark, scratch_dir):
     source, out, ckpt = _paths(scratch_dir, "feed", "out", "ckpt")
     _deliver(spark, [("A", "u", 10, "Food", T(2024, 1, 1))], source)
